@@ -11,7 +11,7 @@ micros back into a TIMESTAMP_NTZ column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -19,10 +19,7 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # Accepted device time text: date, a space or T, time of day, an optional
 # fraction of 1 to 6 digits and an optional zone suffix, which is ignored.
-TIME_TEXT_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?"
-    r"(?:Z|[+-]\d{2}:\d{2})?$"
-)
+TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?$"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -34,32 +31,27 @@ def _strip(col: Column) -> Column:
 def wall_micros_from_text(text: Column) -> Column:
     """Wall micros of a device time text, or null when it is not a valid time.
 
-    Null, empty and junk texts (``NaT``, ``0000-00-00 ...``, ``--:--:--``),
-    impossible dates and out-of-range clock fields all give null.
+    The zone suffix is ignored, keeping the written wall-clock time.  Null,
+    empty and junk texts (``NaT``, ``0000-00-00 ...``, ``--:--:--``),
+    impossible dates and out-of-range clock fields all give null.  The
+    normalised text is read as a UTC instant, so its epoch micros are the
+    wall micros whatever the session time zone.
     """
     s = _strip(text)
-    ok = s.rlike(TIME_TEXT_PATTERN)
-    date = F.try_to_date(F.regexp_extract(s, TIME_TEXT_PATTERN, 1), "yyyy-MM-dd")
-    hh = F.regexp_extract(s, TIME_TEXT_PATTERN, 2).try_cast("int")
-    mm = F.regexp_extract(s, TIME_TEXT_PATTERN, 3).try_cast("int")
-    ss = F.regexp_extract(s, TIME_TEXT_PATTERN, 4).try_cast("int")
-    frac = F.rpad(F.regexp_extract(s, TIME_TEXT_PATTERN, 5), 6, "0").try_cast("bigint")
-    clock_ok = (hh <= 23) & (mm <= 59) & (ss <= 59)
-    micros = (
-        F.unix_date(date).cast("bigint") * F.lit(MICROS_PER_DAY)
-        + (hh * 3600 + mm * 60 + ss).cast("bigint") * F.lit(MICROS_PER_SECOND)
-        + frac
-    )
-    return F.when(ok & clock_ok & date.isNotNull(), micros)
+    utc = F.regexp_replace(s, TIME_TEXT_PATTERN, "$1 $2Z").try_cast("timestamp")
+    return F.when(s.rlike(TIME_TEXT_PATTERN), F.unix_micros(utc))
 
 
-def ntz_from_wall_micros(micros: Column) -> Column:
-    """TIMESTAMP_NTZ holding the given wall micros (zone-free)."""
-    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
+def parse_time(text: Column) -> Column:
+    """TIMESTAMP_NTZ of a device time text; see :func:`wall_micros_from_text`."""
+    return ntz_from_wall_micros(wall_micros_from_text(text))
 
 
 def wall_micros_from_ntz(ts: Column) -> Column:
-    """Wall micros of a TIMESTAMP_NTZ column, by field extraction (zone-free)."""
+    """Wall micros of a TIMESTAMP_NTZ column, by field extraction (zone-free).
+
+    Refers to ``ts`` several times: pass a column reference, not an expression.
+    """
     return (
         F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(MICROS_PER_DAY)
         + (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * F.lit(MICROS_PER_SECOND)
@@ -67,6 +59,12 @@ def wall_micros_from_ntz(ts: Column) -> Column:
     )
 
 
-def parse_time(text: Column) -> Column:
-    """TIMESTAMP_NTZ of a device time text; see :func:`wall_micros_from_text`."""
-    return ntz_from_wall_micros(wall_micros_from_text(text))
+def ntz_from_wall_micros(micros: Column) -> Column:
+    """TIMESTAMP_NTZ holding the given wall micros (zone-free)."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
+
+
+def with_parsed_time(df: DataFrame, text: str, time_col: str = "Time", micros_col: str = "t_us") -> DataFrame:
+    """Add ``t_us`` (wall micros) and ``Time`` (TIMESTAMP_NTZ) parsed from column ``text``."""
+    return df.withColumn(micros_col, wall_micros_from_text(F.col(text))).withColumn(
+        time_col, ntz_from_wall_micros(F.col(micros_col)))

@@ -188,6 +188,29 @@ def epoch_means(
     """
     keys = list(keys)
     extra = list(extra_keys)
+    ep, rule, carried = _occupied(df, binsize, keys, time_us, value_cols, extra)
+    if fill:
+        ep = _fill(ep, keys, carried, value_cols)
+    out = with_label(ep, "_k", "_origin", rule)
+    return out.select(*keys, "Time", *_means(value_cols), *extra)
+
+
+def occupied_bins(
+    df: DataFrame,
+    binsize: str | BinRule | Column,
+    *,
+    keys: Sequence[str] = ("recording_id",),
+    time_us: str = "t_us",
+) -> tuple[DataFrame, BinRule | Column]:
+    """Bins holding at least one timed row: the keys, bin number ``_k``
+    (consecutive bins differ by 1), the recording's ``_origin`` and, for a
+    per-recording rule, ``_rule``; plus the rule to label bins with
+    :func:`with_label`."""
+    ep, rule, _ = _occupied(df, binsize, list(keys), time_us, [], [])
+    return ep, rule
+
+
+def _occupied(df, binsize, keys, time_us, value_cols, extra):
     if isinstance(binsize, str):
         binsize = parse_binsize(binsize)
     literal = isinstance(binsize, BinRule)
@@ -200,31 +223,28 @@ def epoch_means(
     )
     timed = with_cell(timed, "_t", rule)
     firsts_agg = [F.first(c).alias(c) for c in carried]
+    rows_agg = F.count(F.lit(1)).alias("_rows")
 
     if literal and not binsize.needs_origin:
         # Bins do not depend on the recording's start: the cell is the bin.
         ep = (
             timed.withColumn("_k", bin_of(F.col("_cell"), F.lit(0).cast("bigint"), rule))
             .groupBy(*keys, "_k")
-            .agg(*_value_aggs(value_cols, summed=False), *firsts_agg)
+            .agg(rows_agg, *_value_aggs(value_cols, summed=False), *firsts_agg)
             .withColumn("_origin", F.lit(0).cast("bigint"))
         )
     else:
-        cells = timed.groupBy(*keys, "_cell").agg(*_value_aggs(value_cols, summed=False), *firsts_agg)
+        cells = timed.groupBy(*keys, "_cell").agg(rows_agg, *_value_aggs(value_cols, summed=False), *firsts_agg)
         firsts = cells.groupBy(*keys).agg(F.min("_cell").alias("_c0"))
         ep = (
             cells.join(firsts, keys)
             .withColumn("_origin", origin_of(F.col("_c0"), rule))
             .withColumn("_k", bin_of(F.col("_cell"), F.col("_origin"), rule))
             .groupBy(*keys, "_k")
-            .agg(*_value_aggs(value_cols, summed=True), F.first("_origin").alias("_origin"), *firsts_agg)
+            .agg(F.sum("_rows").alias("_rows"), *_value_aggs(value_cols, summed=True),
+                 F.first("_origin").alias("_origin"), *firsts_agg)
         )
-
-    if fill:
-        ep = _fill(ep, keys, carried, value_cols)
-
-    out = with_label(ep, "_k", "_origin", rule)
-    return out.select(*keys, "Time", *_means(value_cols), *extra)
+    return ep, rule, carried
 
 
 def _fill(ep: DataFrame, keys: list[str], carried: list[str], value_cols: Sequence[str]) -> DataFrame:

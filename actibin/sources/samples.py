@@ -12,23 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.magnitude import svm
-from ..functions.timeparse import ntz_from_wall_micros, wall_micros_from_text
+from ..functions.timeparse import ntz_from_wall_micros, wall_micros_from_text, with_parsed_time
 
 SAMPLE_KEY = ["recording_id", "sample_idx"]
 
 
 def distinct_samples(samples: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``(recording_id, sample_idx)``; ``columns`` prunes first."""
+    """One row per ``(recording_id, sample_idx)``; ``columns`` prunes first.
+
+    Copies of a sample are identical in every column, so whole projected
+    rows are de-duplicated: the grouping keys then carry all values and the
+    aggregation stays a hash aggregation with partial (map-side) merging.
+    """
     cols = columns or samples.columns
     keep = SAMPLE_KEY + [c for c in cols if c not in SAMPLE_KEY]
-    return samples.select(*keep).dropDuplicates(SAMPLE_KEY)
+    return samples.select(*keep).dropDuplicates()
 
 
 def with_time(df: DataFrame, text: str = "time_text") -> DataFrame:
-    """Add ``t_us`` (wall micros) and ``Time`` (TIMESTAMP_NTZ) parsed from ``text``."""
-    return df.withColumn("t_us", wall_micros_from_text(F.col(text))).withColumn(
-        "Time", ntz_from_wall_micros(F.col("t_us"))
-    )
+    """Add ``Time`` (TIMESTAMP_NTZ) and ``t_us`` (wall micros) parsed from ``text``."""
+    return with_parsed_time(df, text)
 
 
 def ingest(samples: DataFrame) -> DataFrame:
@@ -43,12 +46,20 @@ def ingest(samples: DataFrame) -> DataFrame:
 
 def timed_samples(samples: DataFrame) -> DataFrame:
     """Distinct samples as ``recording_id, sample_idx, t_us, Time, Ax, Ay, Az, SVM``
-    with the raw axes and the per-sample magnitude."""
-    d = with_time(distinct_samples(samples, ["time_text", "ax", "ay", "az"]))
+    with the raw axes and the per-sample magnitude.
+
+    Copies are merged by a hash aggregation on ``(recording_id, sample_idx)``
+    that also parses the time, so the shuffle carries a long instead of the
+    text; as the values are aggregate results, later filters stay above it
+    instead of re-evaluating the parser.
+    """
+    d = samples.groupBy(*SAMPLE_KEY).agg(
+        F.max(wall_micros_from_text(F.col("time_text"))).alias("t_us"),
+        F.max("ax").alias("Ax"), F.max("ay").alias("Ay"), F.max("az").alias("Az"),
+    )
     return d.select(
-        "recording_id", "sample_idx", "t_us", "Time",
-        F.col("ax").alias("Ax"), F.col("ay").alias("Ay"), F.col("az").alias("Az"),
-        svm("ax", "ay", "az").alias("SVM"),
+        "recording_id", "sample_idx", "t_us", ntz_from_wall_micros(F.col("t_us")).alias("Time"),
+        "Ax", "Ay", "Az", svm("Ax", "Ay", "Az").alias("SVM"),
     )
 
 
