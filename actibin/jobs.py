@@ -198,3 +198,50 @@ def activity_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["preprocess"]
+
+
+# ---- per-profile processing, files, exports and incremental upkeep --------------------------
+
+
+def _ok_table_settings(spark: SparkSession, folder: str) -> DataFrame:
+    status = manifest_plan.check_manifest(
+        read_table(spark, folder, "recordings"), read_table(spark, folder, "settings"),
+        _samples(spark, folder), read_table(spark, folder, "raw_lines"),
+    )
+    return status.where((F.col("source_kind") == "table") & (F.col("status") == "ok"))
+
+
+def preprocess_by_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Epochs of each table-delivered manifest recording under its own profile."""
+    from .plans.by_profile import EPOCH_COLUMNS as BY_PROFILE_COLUMNS, preprocess_with_settings
+    ok = _ok_table_settings(spark, folder)
+    return preprocess_with_settings(sample_rows(_samples(spark, folder)), ok).select(*BY_PROFILE_COLUMNS)
+
+
+def preprocess_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Epoch CSV per manifest CSV recording, written and read back."""
+    from .plans.files import preprocess_files_job
+    from .session import run_folder
+    from .sources.epoch_csv import read_epoch_csv
+    out = run_folder(spark, "epoch-files")
+    preprocess_files_job(read_table(spark, folder, "recordings"), read_table(spark, folder, "settings"),
+                         read_table(spark, folder, "raw_lines"), _samples(spark, folder), out)
+    return read_epoch_csv(spark, out)
+
+
+def export_epochs_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Default epochs written as one CSV per recording and read back."""
+    from .session import run_folder
+    from .sources.epoch_csv import read_epoch_csv, write_epoch_csv
+    out = run_folder(spark, "epoch-export")
+    write_epoch_csv(preprocess_samples(_samples(spark, folder)), out, resume=False)
+    return read_epoch_csv(spark, out)
+
+
+def upsert_epochs_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Default epochs kept current batch by batch (one per received hour); the final stored table."""
+    from .plans.incremental import read_table_rows, upsert_batches
+    from .session import run_folder
+    table = run_folder(spark, "epochs-upsert")
+    upsert_batches(spark, _samples(spark, folder), table, lambda received: preprocess_samples(received))
+    return read_table_rows(spark, table).select(*EPOCH_COLUMNS)

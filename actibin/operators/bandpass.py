@@ -90,9 +90,9 @@ def _filter_block(main: pd.DataFrame, side: pd.DataFrame, *, keys: list[str], po
                   cols: list[str], outs: list[str], carry: list[str], int_cols: list[str]) -> pd.DataFrame:
     """Filter one block: warm-up rows from ``side``, the block's rows from ``main``."""
     result_cols = keys + [position] + carry + outs
-    if main.empty:
+    plan = side[side["_src"].isna() & side[position].isna()]
+    if main.empty or plan.empty:
         return pd.DataFrame({c: [] for c in result_cols})
-    plan = side[side["_src"].isna() & side[position].isna()] if "_src" in side else side[side[position].isna()]
     warm = side[side[position].notna()]
     p = {c: plan[c].iloc[0] for c in plan.columns}
     d = design(float(p["_low"]), float(p["_high"]), float(p["_rate"]), int(p["_order"]))
@@ -158,6 +158,8 @@ def bandpass(
     ship_package(spark)
 
     base = df.select(*keys, position, *[F.col(c).cast("double").alias(c) for c in cols], *carry)
+    if settings is not None:
+        base = base.join(settings.select(*keys), keys, "left_semi")
     base = base.withColumn("_blk", floor_div(F.col(position), F.lit(block_size)))
     part = base.repartition(*keys, "_blk")
 

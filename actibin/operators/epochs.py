@@ -171,6 +171,7 @@ def epoch_means(
     value_cols: Sequence[str] = VALUE_COLUMNS,
     fill: bool = True,
     extra_keys: Sequence[str] = (),
+    extent_source: DataFrame | None = None,
 ) -> DataFrame:
     """Mean of ``value_cols`` per bin of each recording.
 
@@ -183,18 +184,72 @@ def epoch_means(
     bin is emitted with null means.  ``extra_keys`` are columns constant
     within a recording that are carried to the output.
 
+    A recording's origin and bin range come from the least and greatest
+    time of its rows.  ``extent_source`` may give a cheaper DataFrame with
+    the same keys and times (and the rule and extra columns) to take them
+    from -- e.g. the input of a band-pass rather than its output -- so that
+    an expensive ``df`` is computed once.
+
     Returns the key columns, ``Time`` (TIMESTAMP_NTZ bin label), the means
     and the extra keys.
     """
     keys = list(keys)
     extra = list(extra_keys)
-    ep, rule, carried = _occupied(df, binsize, keys, time_us, value_cols, extra)
+    rule, literal, rule_col = _rule_of(binsize)
+    needs_origin = rule.needs_origin if literal else True
+    carried = extra + ([] if literal else ["_rule"])
+
+    src = df if extent_source is None else extent_source
+    extent = _extent(src, keys, time_us, rule, rule_col, extra)
+
+    timed = df.where(F.col(time_us).isNotNull()).select(
+        *keys, *([] if literal else [rule_col.alias("_rule")]), F.col(time_us).alias("_t"),
+        *[F.col(c) for c in value_cols]
+    )
+    timed = with_cell(timed, "_t", rule)
+    if not needs_origin:
+        ep = (timed.withColumn("_k", bin_of(F.col("_cell"), F.lit(0).cast("bigint"), rule))
+              .groupBy(*keys, "_k").agg(F.count(F.lit(1)).alias("_rows"), *_value_aggs(value_cols, summed=False)))
+    else:
+        group = keys + ["_cell"] + ([] if literal else ["_rule"])
+        cells = timed.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"), *_value_aggs(value_cols, summed=False))
+        ep = (cells.join(extent.select(*keys, "_origin"), keys)
+              .withColumn("_k", bin_of(F.col("_cell"), F.col("_origin"), rule))
+              .groupBy(*keys, "_k")
+              .agg(F.sum("_rows").alias("_rows"), *_value_aggs(value_cols, summed=True)))
+
     if fill:
-        ep = _fill(ep, keys, carried, value_cols)
-    out = with_label(ep, "_k", "_origin", rule)
+        out = _fill(ep, extent, keys, carried, value_cols)
+    else:
+        out = ep.join(extent.select(*keys, "_origin", *carried), keys)
+    out = with_label(out, "_k", "_origin", rule)
     return out.select(*keys, "Time", *_means(value_cols), *extra)
 
 
+def _rule_of(binsize):
+    if isinstance(binsize, str):
+        binsize = parse_binsize(binsize)
+    if isinstance(binsize, BinRule):
+        return binsize, True, None
+    return F.col("_rule"), False, binsize
+
+
+def _extent(src: DataFrame, keys, time_us, rule, rule_col, extra) -> DataFrame:
+    """Per recording: origin, first and last bin number, and the carried columns."""
+    literal = rule_col is None
+    ext = src.where(F.col(time_us).isNotNull()).groupBy(*keys).agg(
+        F.min(time_us).alias("_tmin"), F.max(time_us).alias("_tmax"),
+        *([] if literal else [F.first(rule_col).alias("_rule")]),
+        *[F.first(c).alias(c) for c in extra],
+    )
+    ext = with_cell(ext, "_tmin", rule, out="_cmin")
+    ext = with_cell(ext, "_tmax", rule, out="_cmax")
+    ext = ext.withColumn("_origin", origin_of(F.col("_cmin"), rule))
+    return (ext.withColumn("_kmin", bin_of(F.col("_cmin"), F.col("_origin"), rule))
+            .withColumn("_kmax", bin_of(F.col("_cmax"), F.col("_origin"), rule))
+            .drop("_tmin", "_tmax", "_cmin", "_cmax"))
+
+
 def occupied_bins(
     df: DataFrame,
     binsize: str | BinRule | Column,
@@ -206,55 +261,27 @@ def occupied_bins(
     (consecutive bins differ by 1), the recording's ``_origin`` and, for a
     per-recording rule, ``_rule``; plus the rule to label bins with
     :func:`with_label`."""
-    ep, rule, _ = _occupied(df, binsize, list(keys), time_us, [], [])
+    keys = list(keys)
+    rule, literal, rule_col = _rule_of(binsize)
+    extent = _extent(df, keys, time_us, rule, rule_col, [])
+    timed = df.where(F.col(time_us).isNotNull()).select(
+        *keys, *([] if literal else [rule_col.alias("_rule")]), F.col(time_us).alias("_t"))
+    timed = with_cell(timed, "_t", rule)
+    group = keys + ["_cell"] + ([] if literal else ["_rule"])
+    cells = timed.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    ep = (cells.join(extent.select(*keys, "_origin"), keys)
+          .withColumn("_k", bin_of(F.col("_cell"), F.col("_origin"), rule))
+          .groupBy(*keys, "_k").agg(F.first("_origin").alias("_origin"),
+                                    *([] if literal else [F.first("_rule").alias("_rule")])))
     return ep, rule
 
 
-def _occupied(df, binsize, keys, time_us, value_cols, extra):
-    if isinstance(binsize, str):
-        binsize = parse_binsize(binsize)
-    literal = isinstance(binsize, BinRule)
-    rule: BinRule | Column = binsize if literal else F.col("_rule")
-    carried = extra + ([] if literal else ["_rule"])
-    values = [F.col(c) for c in value_cols]
-
-    timed = df.where(F.col(time_us).isNotNull()).select(
-        *keys, *extra, *([] if literal else [binsize.alias("_rule")]), F.col(time_us).alias("_t"), *values
-    )
-    timed = with_cell(timed, "_t", rule)
-    firsts_agg = [F.first(c).alias(c) for c in carried]
-    rows_agg = F.count(F.lit(1)).alias("_rows")
-
-    if literal and not binsize.needs_origin:
-        # Bins do not depend on the recording's start: the cell is the bin.
-        ep = (
-            timed.withColumn("_k", bin_of(F.col("_cell"), F.lit(0).cast("bigint"), rule))
-            .groupBy(*keys, "_k")
-            .agg(rows_agg, *_value_aggs(value_cols, summed=False), *firsts_agg)
-            .withColumn("_origin", F.lit(0).cast("bigint"))
-        )
-    else:
-        cells = timed.groupBy(*keys, "_cell").agg(rows_agg, *_value_aggs(value_cols, summed=False), *firsts_agg)
-        firsts = cells.groupBy(*keys).agg(F.min("_cell").alias("_c0"))
-        ep = (
-            cells.join(firsts, keys)
-            .withColumn("_origin", origin_of(F.col("_c0"), rule))
-            .withColumn("_k", bin_of(F.col("_cell"), F.col("_origin"), rule))
-            .groupBy(*keys, "_k")
-            .agg(F.sum("_rows").alias("_rows"), *_value_aggs(value_cols, summed=True),
-                 F.first("_origin").alias("_origin"), *firsts_agg)
-        )
-    return ep, rule, carried
-
-
-def _fill(ep: DataFrame, keys: list[str], carried: list[str], value_cols: Sequence[str]) -> DataFrame:
-    """Add a row with zero counts for every empty bin between a recording's
-    first and last occupied bin."""
-    ranges = ep.groupBy(*keys).agg(
-        F.min("_k").alias("_kmin"), F.max("_k").alias("_kmax"), F.first("_origin").alias("_origin"),
-        *[F.first(c).alias(c) for c in carried],
-    )
-    chunks = ranges.select(
+def _fill(ep: DataFrame, extent: DataFrame, keys: list[str], carried: list[str],
+          value_cols: Sequence[str]) -> DataFrame:
+    """Every bin from each recording's first to its last, left-joined to the
+    occupied bins; bins of the recording's extent are generated in chunks of
+    at most 65,536 so no single array is large."""
+    chunks = extent.select(
         *keys, *carried, "_origin", "_kmin", "_kmax",
         F.explode(F.sequence(F.lit(0).cast("bigint"),
                              floor_div(F.col("_kmax") - F.col("_kmin"), F.lit(FILL_CHUNK)))).alias("_chunk"),

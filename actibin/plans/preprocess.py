@@ -84,7 +84,10 @@ def preprocess(
         rows = samples.groupBy(*keys, position).agg(
             F.max(time_us).alias(time_us), F.max(ax).alias("Ax"), F.max(ay).alias("Ay"), F.max(az).alias("Az"))
     rows = rows.withColumn("SVM", svm("Ax", "Ay", "Az"))
-    return epoch_means(rows, binsize, keys=keys, time_us=time_us, fill=fill)
+    # Origins and bin ranges from the input times: the band-passed rows are
+    # then computed once.
+    return epoch_means(rows, binsize, keys=keys, time_us=time_us, fill=fill,
+                       extent_source=samples.select(*keys, time_us))
 
 
 def sample_rows(samples: DataFrame) -> DataFrame:
