@@ -24,8 +24,18 @@ TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+# One pass that both validates and normalises: a valid text becomes
+# "<date> <time>Z", anything else (the second alternative) becomes " Z",
+# which no cast accepts.
+_NORMALISE = (
+    r"(?s)^(?:(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?|.*)$"
+)
+
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def _strip(col: Column) -> Column:
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def wall_micros_from_text(text: Column) -> Column:
@@ -37,9 +47,8 @@ def wall_micros_from_text(text: Column) -> Column:
     normalised text is read as a UTC instant, so its epoch micros are the
     wall micros whatever the session time zone.
     """
-    s = _strip(text)
-    utc = F.regexp_replace(s, TIME_TEXT_PATTERN, "$1 $2Z").try_cast("timestamp")
-    return F.when(s.rlike(TIME_TEXT_PATTERN), F.unix_micros(utc))
+    utc = F.regexp_replace(_strip(text), _NORMALISE, "$1 $2Z").try_cast("timestamp")
+    return F.unix_micros(utc)
 
 
 def parse_time(text: Column) -> Column:

@@ -202,7 +202,10 @@ def epoch_means(
     src = df if extent_source is None else extent_source
     extent = _extent(src, keys, time_us, rule, rule_col, extra)
 
-    timed = df.where(F.col(time_us).isNotNull()).select(
+    # Rows without a time form a group with a null bin, which the join to
+    # the recording's bins drops; a filter here would be pushed into (and
+    # re-evaluate) the time parsing below.
+    timed = df.select(
         *keys, *([] if literal else [rule_col.alias("_rule")]), F.col(time_us).alias("_t"),
         *[F.col(c) for c in value_cols]
     )
@@ -221,7 +224,7 @@ def epoch_means(
     if fill:
         out = _fill(ep, extent, keys, carried, value_cols)
     else:
-        out = ep.join(extent.select(*keys, "_origin", *carried), keys)
+        out = ep.join(extent.select(*keys, "_origin", *carried), keys).where(F.col("_k").isNotNull())
     out = with_label(out, "_k", "_origin", rule)
     return out.select(*keys, "Time", *_means(value_cols), *extra)
 
@@ -237,11 +240,11 @@ def _rule_of(binsize):
 def _extent(src: DataFrame, keys, time_us, rule, rule_col, extra) -> DataFrame:
     """Per recording: origin, first and last bin number, and the carried columns."""
     literal = rule_col is None
-    ext = src.where(F.col(time_us).isNotNull()).groupBy(*keys).agg(
+    ext = src.groupBy(*keys).agg(
         F.min(time_us).alias("_tmin"), F.max(time_us).alias("_tmax"),
         *([] if literal else [F.first(rule_col).alias("_rule")]),
         *[F.first(c).alias(c) for c in extra],
-    )
+    ).where(F.col("_tmin").isNotNull())
     ext = with_cell(ext, "_tmin", rule, out="_cmin")
     ext = with_cell(ext, "_tmax", rule, out="_cmax")
     ext = ext.withColumn("_origin", origin_of(F.col("_cmin"), rule))
@@ -264,8 +267,7 @@ def occupied_bins(
     keys = list(keys)
     rule, literal, rule_col = _rule_of(binsize)
     extent = _extent(df, keys, time_us, rule, rule_col, [])
-    timed = df.where(F.col(time_us).isNotNull()).select(
-        *keys, *([] if literal else [rule_col.alias("_rule")]), F.col(time_us).alias("_t"))
+    timed = df.select(*keys, *([] if literal else [rule_col.alias("_rule")]), F.col(time_us).alias("_t"))
     timed = with_cell(timed, "_t", rule)
     group = keys + ["_cell"] + ([] if literal else ["_rule"])
     cells = timed.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
@@ -273,7 +275,7 @@ def occupied_bins(
           .withColumn("_k", bin_of(F.col("_cell"), F.col("_origin"), rule))
           .groupBy(*keys, "_k").agg(F.first("_origin").alias("_origin"),
                                     *([] if literal else [F.first("_rule").alias("_rule")])))
-    return ep, rule
+    return ep.where(F.col("_k").isNotNull()), rule
 
 
 def _fill(ep: DataFrame, extent: DataFrame, keys: list[str], carried: list[str],
