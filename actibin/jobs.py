@@ -245,3 +245,24 @@ def upsert_epochs_incremental(spark: SparkSession, folder: str) -> DataFrame:
     table = run_folder(spark, "epochs-upsert")
     upsert_batches(spark, _samples(spark, folder), table, lambda received: preprocess_samples(received))
     return read_table_rows(spark, table).select(*EPOCH_COLUMNS)
+
+
+def subject_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily activity per wearer over all their recordings.
+
+    Subject codes are compared after trimming and upper-casing.  Per subject
+    and calendar date: the mean raw axes and per-sample SVM over every
+    distinct timed sample of the subject's recordings, how many samples and
+    recordings contributed, and the share of samples with a missing SVM.
+    Samples of recordings missing from the manifest are left out.
+    """
+    subjects = read_table(spark, folder, "recordings").select(
+        "recording_id", F.upper(F.btrim(F.col("subject_code"))).alias("subject_code"))
+    s = timed_samples(_samples(spark, folder)).where(F.col("t_us").isNotNull()).join(subjects, "recording_id")
+    day = F.to_date(F.col("Time"))
+    return s.groupBy("subject_code", day.alias("date")).agg(
+        *[F.avg(F.nanvl(F.col(c), F.lit(None).cast("double"))).alias(c) for c in ("Ax", "Ay", "Az", "SVM")],
+        F.count(F.lit(1)).alias("samples"),
+        F.countDistinct("recording_id").alias("recordings"),
+        (F.count(F.when(F.col("SVM").isNull(), 1)) / F.count(F.lit(1))).alias("missing_share"),
+    )
