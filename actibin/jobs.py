@@ -52,16 +52,24 @@ def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed samples of the readable raw CSV files, numbered in line order."""
-    return csv_lines.scan(read_table(spark, folder, "raw_lines"), read_table(spark, folder, "recordings"))
+    """Typed samples of the readable raw CSV files, numbered in line order,
+    written as a table (with a report of unreadable files) and read back."""
+    from .session import run_folder
+    paths = csv_lines.scan_job(read_table(spark, folder, "raw_lines"), read_table(spark, folder, "recordings"),
+                               run_folder(spark, "csv-scan"))
+    return spark.read.parquet(paths["samples"])
 
 
 # ---- samples --------------------------------------------------------------------------------
 
 
 def ingest_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct uploaded samples with the device time parsed."""
-    return ingest(_samples(spark, folder))
+    """Distinct uploaded samples with the device time parsed, written as the
+    clean sample table (with quarantine and orphan reports) and read back."""
+    from .session import run_folder
+    from .sources.samples import ingest_job
+    paths = ingest_job(_samples(spark, folder), read_table(spark, folder, "recordings"), run_folder(spark, "ingest"))
+    return spark.read.parquet(paths["clean"])
 
 
 def parse_sample_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +84,10 @@ def sample_svm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-recording data quality of the uploaded samples."""
-    return quality.sample_quality(_samples(spark, folder), read_table(spark, folder, "recordings"))
+    """Per-recording data quality of the uploaded samples, written as a table and read back."""
+    from .session import run_folder
+    report = quality.sample_quality(_samples(spark, folder), read_table(spark, folder, "recordings"))
+    return quality.write_sample_quality(report, run_folder(spark, "quality"))
 
 
 def filter_dropout_onset(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,19 +213,16 @@ __all__ = [n for n in dir() if not n.startswith("_")] + ["preprocess"]
 # ---- per-profile processing, files, exports and incremental upkeep --------------------------
 
 
-def _ok_table_settings(spark: SparkSession, folder: str) -> DataFrame:
+def preprocess_by_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Epochs of each table-delivered manifest recording under its own profile,
+    written (with the rejected recordings) and read back."""
+    from .plans.by_profile import by_profile_job
+    from .session import run_folder
     status = manifest_plan.check_manifest(
         read_table(spark, folder, "recordings"), read_table(spark, folder, "settings"),
         _samples(spark, folder), read_table(spark, folder, "raw_lines"),
     )
-    return status.where((F.col("source_kind") == "table") & (F.col("status") == "ok"))
-
-
-def preprocess_by_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Epochs of each table-delivered manifest recording under its own profile."""
-    from .plans.by_profile import EPOCH_COLUMNS as BY_PROFILE_COLUMNS, preprocess_with_settings
-    ok = _ok_table_settings(spark, folder)
-    return preprocess_with_settings(sample_rows(_samples(spark, folder)), ok).select(*BY_PROFILE_COLUMNS)
+    return by_profile_job(sample_rows(_samples(spark, folder)), status, run_folder(spark, "by-profile"))
 
 
 def preprocess_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,12 @@ def sample_quality(samples: DataFrame, recordings: DataFrame) -> DataFrame:
     )
 
 
+def write_sample_quality(report: DataFrame, out: str) -> DataFrame:
+    """Write the quality report as a table (overwritten by a rerun) and read it back."""
+    report.write.mode("overwrite").parquet(out)
+    return report.sparkSession.read.parquet(out)
+
+
 def dropout_onset(samples: DataFrame, axes=AXES) -> DataFrame:
     """Per recording and axis with a null, NaN or infinite value: the first such
     ``sample_idx`` and how many distinct samples lie at or after it (the
