@@ -161,6 +161,13 @@ def bandpass(
     if settings is not None:
         base = base.join(settings.select(*keys), keys, "left_semi")
     base = base.withColumn("_blk", floor_div(F.col(position), F.lit(block_size)))
+    # Keys and positions are never null; saying so here keeps the filters the
+    # joins below would infer from being pushed under the repartition, so every
+    # branch reuses this one shuffle of the samples.
+    not_null = F.col(position).isNotNull() & F.col("_blk").isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    base = base.where(not_null)
     part = base.repartition(*keys, "_blk")
 
     stats = part.groupBy(*keys, "_blk").agg(
