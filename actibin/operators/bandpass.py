@@ -31,7 +31,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,42 +45,32 @@ BLOCK_SIZE = 1 << 18
 _DESIGN_COLS = ["_low", "_high", "_rate", "_order"]
 
 
-def _plan_blocks(pdf: pd.DataFrame, *, keys: list[str], cols: list[str], block: int) -> pd.DataFrame:
-    """Warm-up copy ranges and prior dropout onsets for each block of one recording."""
+def _plan_copies(pdf: pd.DataFrame, *, keys: list[str], block: int) -> pd.DataFrame:
+    """Warm-up copy ranges of one recording with several blocks: for each block,
+    the rows of earlier blocks (``_src`` from position ``_lo`` on) it needs so
+    that at least ``warmup`` distinct samples precede it."""
     pdf = pdf.sort_values("_blk")
     blk = pdf["_blk"].to_numpy(np.int64)
     cnt = pdf["_cnt"].to_numpy(np.int64)
-    first = {c: pdf[c].iloc[0] for c in keys + _DESIGN_COLS}
-    warmup = design(float(first["_low"]), float(first["_high"]), float(first["_rate"]), int(first["_order"])).warmup
-
-    rows_dst, rows_src, rows_lo = [], [], []
+    warmup = design(float(pdf["_low"].iloc[0]), float(pdf["_high"].iloc[0]), float(pdf["_rate"].iloc[0]),
+                    int(pdf["_order"].iloc[0])).warmup
+    dst, src, lo = [], [], []
     for j in range(1, len(blk)):
         need = warmup
         i = j - 1
         while need > 0 and i >= 0:
             w = need + (block - cnt[i])  # positions from the block's end holding >= need samples
+            dst.append(blk[j])
+            src.append(blk[i])
             if w >= block:
-                rows_dst.append(blk[j]); rows_src.append(blk[i]); rows_lo.append(blk[i] * block)
+                lo.append(blk[i] * block)
                 need -= cnt[i]
             else:
-                rows_dst.append(blk[j]); rows_src.append(blk[i]); rows_lo.append((blk[i] + 1) * block - w)
+                lo.append((blk[i] + 1) * block - w)
                 need = 0
             i -= 1
-    n_copy, n_plan = len(rows_dst), len(blk)
-    out = pd.DataFrame({
-        "_blk": np.concatenate([blk, np.array(rows_dst, np.int64)]),
-        "_src": pd.array([None] * n_plan + rows_src, dtype="Int64"),
-        "_lo": pd.array([None] * n_plan + rows_lo, dtype="Int64"),
-    })
-    for c in cols:
-        bad = pdf[f"_bad_{c}"].to_numpy(np.float64)
-        bad = np.where(np.isnan(bad), np.inf, bad)
-        prior = np.concatenate([[np.inf], np.minimum.accumulate(bad)[:-1]])
-        out[f"_on_{c}"] = pd.array([None if np.isinf(v) else int(v) for v in prior] + [None] * n_copy, dtype="Int64")
-    for d in _DESIGN_COLS:
-        kind = "Int64" if d == "_order" else "Float64"
-        value = int(first[d]) if d == "_order" else float(first[d])
-        out[d] = pd.array([value] * n_plan + [None] * n_copy, dtype=kind)
+    out = pd.DataFrame({"_dst": np.array(dst, np.int64), "_src": np.array(src, np.int64),
+                        "_lo": np.array(lo, np.int64)})
     for k in keys:
         out[k] = pdf[k].iloc[0]
     return out
@@ -187,35 +177,37 @@ def bandpass(
         stats = stats.join(s, keys)
 
     key_fields = [df.schema[k] for k in keys]
-    plan_schema = T.StructType(
-        key_fields
-        + [T.StructField("_blk", T.LongType()), T.StructField("_src", T.LongType()),
-           T.StructField("_lo", T.LongType())]
-        + [T.StructField(f"_on_{c}", T.LongType()) for c in cols]
-        + [T.StructField("_low", T.DoubleType()), T.StructField("_high", T.DoubleType()),
-           T.StructField("_rate", T.DoubleType()), T.StructField("_order", T.IntegerType())]
+    pos_type = df.schema[position].dataType
+
+    # Per block: the first missing value of each column in any earlier block
+    # (a running minimum over the small block statistics) and the design.
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    plan_rows = stats.select(
+        *[F.col(k).alias(k) for k in keys], F.col("_blk").alias("_blk"),
+        F.lit(None).cast(pos_type).alias(position), *[F.lit(None).cast("double").alias(c) for c in cols],
+        *[F.min(f"_bad_{c}").over(earlier).cast("long").alias(f"_on_{c}") for c in cols],
+        *[F.col(d) for d in _DESIGN_COLS], F.lit(None).cast("long").alias("_src"),
     )
 
-    def plan_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _plan_blocks(pdf, keys=keys, cols=cols, block=block_size)[plan_schema.fieldNames()]
+    # Warm-up copies, planned in Python only for recordings with several blocks.
+    multi = stats.withColumn("_nblk", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where("_nblk > 1")
+    copy_schema = T.StructType(key_fields + [T.StructField("_dst", T.LongType()), T.StructField("_src", T.LongType()),
+                                             T.StructField("_lo", T.LongType())])
 
-    plan = stats.groupBy(*keys).applyInPandas(plan_fn, plan_schema)
+    def plan_fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _plan_copies(pdf, keys=keys, block=block_size)[copy_schema.fieldNames()]
 
-    ranges = plan.where(F.col("_src").isNotNull()).select(
-        *keys, F.col("_src").alias("_blk"), F.col("_blk").alias("_dst"), "_lo")
-    pos_type = df.schema[position].dataType
-    side_cols = [*[F.col(f"_on_{c}") for c in cols], *[F.col(d) for d in _DESIGN_COLS], F.col("_src")]
+    ranges = (multi.select(*keys, "_blk", "_cnt", *_DESIGN_COLS).groupBy(*keys).applyInPandas(plan_fn, copy_schema)
+              .select(*keys, F.col("_src").alias("_blk"), "_dst", "_lo"))
     copies = (
         part.join(ranges, keys + ["_blk"])
         .where(F.col(position) >= F.col("_lo"))
         .select(*[F.col(k).alias(k) for k in keys], F.col("_dst").alias("_blk"), F.col(position).alias(position),
                 *[F.col(c).alias(c) for c in cols],
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in plan_schema.fields
-                  if f.name.startswith("_on_") or f.name in _DESIGN_COLS or f.name == "_src"])
+                *[F.lit(None).cast("long").alias(f"_on_{c}") for c in cols],
+                *[F.lit(None).cast(plan_rows.schema[d].dataType).alias(d) for d in _DESIGN_COLS],
+                F.col("_blk").alias("_src"))
     )
-    plan_rows = plan.where(F.col("_src").isNull()).select(
-        *[F.col(k).alias(k) for k in keys], F.col("_blk").alias("_blk"), F.lit(None).cast(pos_type).alias(position),
-        *[F.lit(None).cast("double").alias(c) for c in cols], *side_cols)
     side = copies.unionByName(plan_rows)
 
     carry_fields = [df.schema[c] for c in carry]
