@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each ``sql/<job>.sql`` file beside this module is one job's result over the
 input tables registered as views under their names.

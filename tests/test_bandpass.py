@@ -47,7 +47,7 @@ def test_order_one_closed_form():
     assert np.allclose(sos_filter(sos, np.array([1.0, 2.0, 4.0, 8.0])), [0.5, 1.0, 1.5, 3.0], atol=1e-12)
 
 
-def _reference(x: np.ndarray, sos) -> np.ndarray:
+def _sequential(x: np.ndarray, sos) -> np.ndarray:
     bad = ~np.isfinite(x)
     y = sos_filter(sos, np.where(bad, 0.0, x))
     if bad.any():
@@ -77,7 +77,7 @@ def test_blocked_filter_equals_sequential(spark, block_size):
         want_rows = sorted({(r[1], r[2], r[3], r[4]) for r in rows if r[0] == rid})
         g = got[got.recording_id == rid].sort_values("sample_idx")
         for j, col in enumerate(["ax", "ay", "az"]):
-            want = _reference(np.array([w[j + 1] for w in want_rows]), d.sos)
+            want = _sequential(np.array([w[j + 1] for w in want_rows]), d.sos)
             have = g[col].to_numpy(float)
             assert (np.isnan(want) == np.isnan(have)).all()
             m = ~np.isnan(want)

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL (DuckDB) over the same tables at sf0.01."""
+"""Jobs against SQL (DuckDB) stating their results, over the same tables at sf0.01."""
 
 from __future__ import annotations
 
