@@ -20,6 +20,8 @@ KEYS = {
     "filter_dropout_onset": ["recording_id", "axis"],
     "validate_settings": ["profile_id"],
     "epoch_gaps": ["recording_id", "gap_start"],
+    "csv_file_check": ["path"],
+    "check_manifest": ["recording_id"],
 }
 
 
