@@ -246,11 +246,13 @@ def export_epochs_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_epochs_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Default epochs kept current batch by batch (one per received hour); the final stored table."""
-    from .plans.incremental import read_table_rows, upsert_batches
+    """Default epochs kept current batch by batch (one per received hour), each
+    batch re-filtering only the blocks it touches; the final stored table."""
+    from .plans.block_incremental import upsert_by_block
+    from .plans.incremental import read_table_rows
     from .session import run_folder
     table = run_folder(spark, "epochs-upsert")
-    upsert_batches(spark, _samples(spark, folder), table, lambda received: preprocess_samples(received))
+    upsert_by_block(spark, _samples(spark, folder), table)
     return read_table_rows(spark, table).select(*EPOCH_COLUMNS)
 
 
