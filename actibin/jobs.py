@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.magnitude import svm
+from .functions.timeparse import ntz_from_wall_micros
 from .operators import quality
 from .operators.bandpass import bandpass
 from .operators.epochs import epoch_means
 from .plans import manifest as manifest_plan
-from .plans.preprocess import preprocess, preprocess_samples, sample_rows
+from .plans.preprocess import preprocess_samples, sample_rows
 from .sources import csv_lines
-from .sources.samples import distinct_samples, ingest, timed_samples, with_time
+from .sources.samples import distinct_samples, timed_samples, with_time
 from .sources.tables import read_table
 
 EPOCH_COLUMNS = ["recording_id", "Time", "Ax", "Ay", "Az", "SVM"]
@@ -181,7 +182,6 @@ def sample_svm_filtered(spark: SparkSession, folder: str) -> DataFrame:
     """Band-passed axes of every sample and their SVM."""
     rows = sample_rows(_samples(spark, folder))
     f = bandpass(rows, ["Ax", "Ay", "Az"], carry=["t_us"])
-    from .functions.timeparse import ntz_from_wall_micros
     return f.select("recording_id", "sample_idx", ntz_from_wall_micros(F.col("t_us")).alias("Time"),
                     "Ax", "Ay", "Az", svm("Ax", "Ay", "Az").alias("SVM"))
 
@@ -207,8 +207,6 @@ def activity_series(spark: SparkSession, folder: str) -> DataFrame:
     return ep.select("recording_id", "Time", "SVM").orderBy("recording_id", "Time")
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["preprocess"]
-
 
 # ---- per-profile processing, files, exports and incremental upkeep --------------------------
 
