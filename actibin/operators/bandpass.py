@@ -76,38 +76,65 @@ def _plan_copies(pdf: pd.DataFrame, *, keys: list[str], block: int) -> pd.DataFr
     return out
 
 
+def _sorted_unique(pos: np.ndarray) -> np.ndarray:
+    """Indices that sort ``pos`` and keep the first row of each repeated position."""
+    order = np.argsort(pos, kind="stable")
+    ordered = pos[order]
+    keep = np.ones(len(order), dtype=bool)
+    keep[1:] = ordered[1:] != ordered[:-1]
+    return order[keep]
+
+
 def _filter_block(main: pd.DataFrame, side: pd.DataFrame, *, keys: list[str], position: str,
                   cols: list[str], outs: list[str], carry: list[str], int_cols: list[str]) -> pd.DataFrame:
-    """Filter one block: warm-up rows from ``side``, the block's rows from ``main``."""
+    """Filter one block: warm-up rows from ``side``, the block's rows from ``main``.
+
+    Plain NumPy bookkeeping, as a call may handle only a handful of rows.
+    """
     result_cols = keys + [position] + carry + outs
-    plan = side[side["_src"].isna() & side[position].isna()]
-    if main.empty or plan.empty:
+    side_pos_na = side[position].isna().to_numpy()
+    plans = np.flatnonzero(side_pos_na & side["_src"].isna().to_numpy())
+    if len(main) == 0 or len(plans) == 0:
         return pd.DataFrame({c: [] for c in result_cols})
-    warm = side[side[position].notna()]
-    p = {c: plan[c].iloc[0] for c in plan.columns}
-    d = design(float(p["_low"]), float(p["_high"]), float(p["_rate"]), int(p["_order"]))
-
-    main = main.drop_duplicates(subset=[position]).sort_values(position)
-    n_main = len(main)
+    p = plans[0]
+    d = design(float(side["_low"].iat[p]), float(side["_high"].iat[p]), float(side["_rate"].iat[p]),
+               int(side["_order"].iat[p]))
+
+    mpos_all = main[position].to_numpy(np.int64)
+    sel = _sorted_unique(mpos_all)
+    mpos = mpos_all[sel]
+    warm = np.flatnonzero(~side_pos_na)
     if len(warm):
-        warm = warm.drop_duplicates(subset=[position]).sort_values(position)
-        warm = warm[warm[position] < main[position].iloc[0]]
-    pos = np.concatenate([warm[position].to_numpy(np.int64), main[position].to_numpy(np.int64)])
-    out = main[keys + [position] + carry].reset_index(drop=True)
+        wpos_all = side[position].to_numpy(dtype="float64", na_value=np.nan)[warm].astype(np.int64)
+        wsel = _sorted_unique(wpos_all)
+        wsel = wsel[wpos_all[wsel] < mpos[0]]
+        wpos = wpos_all[wsel]
+        warm = warm[wsel]
+    else:
+        wpos = np.zeros(0, dtype=np.int64)
+    pos = np.concatenate([wpos, mpos])
+    n_warm = len(wpos)
+
+    out = {}
+    for k in keys:
+        out[k] = main[k].array.take(sel)
+    out[position] = mpos
+    for c in carry:
+        out[c] = main[c].array.take(sel)
     for c, o in zip(cols, outs):
-        x = np.concatenate([warm[c].to_numpy(np.float64, na_value=np.nan),
-                            main[c].to_numpy(np.float64, na_value=np.nan)])
+        x = np.concatenate([side[c].to_numpy(dtype="float64", na_value=np.nan)[warm],
+                            main[c].to_numpy(dtype="float64", na_value=np.nan)[sel]])
         bad = ~np.isfinite(x)
-        onset = p[f"_on_{c}"]
+        onset = side[f"_on_{c}"].iat[p]
         onset = np.inf if pd.isna(onset) else float(onset)
         if bad.any():
             onset = min(onset, float(pos[bad].min()))
-        y = convolve_causal(np.where(bad, 0.0, x), d.h)[len(x) - n_main:]
-        y = np.where(pos[len(x) - n_main:] >= onset, np.nan, y)
-        out[o] = y
+        y = convolve_causal(np.where(bad, 0.0, x), d.h)[n_warm:]
+        out[o] = np.where(mpos >= onset, np.nan, y)
+    res = pd.DataFrame(out)
     for c in int_cols:
-        out[c] = out[c].astype("Int64")
-    return out
+        res[c] = res[c].astype("Int64")
+    return res
 
 
 def bandpass(
