@@ -12,10 +12,11 @@ split into blocks:
    recording however long it is.
 2. Per block, on that same partitioning: distinct sample count and the first
    missing or non-finite position of each column.
-3. Per recording, over those small block statistics: which rows of earlier
+3. Over those small block statistics: the first missing value before each
+   block on each column (a running minimum, a window per recording), and,
+   for recordings with more than one block only, which rows of earlier
    blocks each block needs as warm-up (at least H distinct samples, or back
-   to the recording's start, also across lost stretches), and the first
-   missing value before the block on each column.
+   to the recording's start, also across lost stretches).
 4. Warm-up rows are copied to their block (a few thousand rows per block) and
    cogrouped with the block's own rows; a pandas UDF sorts, de-duplicates and
    convolves (FFT for long blocks), and drops the warm-up outputs.
