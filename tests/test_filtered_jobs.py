@@ -140,3 +140,11 @@ def test_preprocess_by_profile(spark, sf001):
     want = pd.concat(parts, ignore_index=True)
     got = to_pandas(jobs.preprocess_by_profile(spark, sf001))
     assert_same_rows(got, want, ["recording_id", "Time"])
+
+
+def test_activity_series_is_ordered_default_epochs(spark, sf001):
+    got = to_pandas(jobs.activity_series(spark, sf001))
+    keys = list(zip(got.recording_id, got.Time))
+    assert keys == sorted(keys)
+    want = to_pandas(jobs.preprocess_table(spark, sf001))[["recording_id", "Time", "SVM"]]
+    assert_same_rows(got, want, ["recording_id", "Time"])
