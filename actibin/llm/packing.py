@@ -58,11 +58,11 @@ class WordIds(dict):
 
     def _learn(self, words: list[str]) -> None:
         """Encode words made of letters in one call."""
-        ids, closes, start, at = self._ids(" ".join(words)), self.closes, 0, 0
-        for end, number in enumerate(ids, 1):
-            if closes[number]:
-                self[words[at]] = array("I", ids[start:end]).tobytes()
-                start, at = end, at + 1
+        ids = self._ids(" ".join(words))
+        ends = [at for at, number in enumerate(ids, 1) if self.closes[number]]
+        if len(ends) == len(words):  # else a letter came apart, and words are encoded one by one
+            for word, start, end in zip(words, [0, *ends], ends, strict=False):
+                self[word] = array("I", ids[start:end]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if word[-1:] in (".", ",") and word[:-1] in self:

@@ -44,9 +44,10 @@ def shuffle_to_shards(
 
     Returns shard, slot (place in the shard, gapless from 0) and doc (a struct
     of all input columns).  Documents without an id go to shards together and
-    to buckets by their text.  Rows are ordered by id and text before the
-    shuffle, so the same input and seed give the same order on every run and
-    after a lost executor.  An empty table gives no rows.
+    to buckets by their text.  Shards and buckets hold the same rows on every run.
+    Buckets and their rows are put in order before they are shuffled, so a task
+    that runs again after a lost executor draws the same order; another number
+    of partitions may draw another.  An empty table gives no rows.
     """
     total = docs.agg(F.sum(text_bytes(F.col("text")))).first()[0] or 0
     buckets = 1 + total // (shards * bucket_bytes)
@@ -64,8 +65,11 @@ def shuffle_to_shards(
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("shard", "bucket", F.expr(f"coalesce(sum(rows) {before}, 0)").alias("start"))
     )
-    shuffled = scattered.groupBy("shard", "bucket").agg(
-        F.shuffle(F.array_sort(F.collect_list("row")), seed).alias("rows")
+    shuffled = (
+        scattered.groupBy("shard", "bucket")
+        .agg(F.array_sort(F.collect_list("row")).alias("rows"))
+        .sortWithinPartitions("shard", "bucket")
+        .select("shard", "bucket", F.shuffle("rows", seed).alias("rows"))
     )
     return (
         shuffled.join(starts, ["shard", "bucket"])
