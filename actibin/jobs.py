@@ -133,6 +133,16 @@ def epoch_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return _raw_epochs(spark, folder, "W")
 
 
+def epoch_weekly_monday(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly means for weeks ending Monday, empty weeks kept."""
+    return _raw_epochs(spark, folder, "W-MON")
+
+
+def epoch_quarter_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly means labelled by the quarter's first day, empty quarters kept."""
+    return _raw_epochs(spark, folder, "QS")
+
+
 def epoch_two_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Two-week means ending on Sundays, anchored at each recording's first week."""
     return _raw_epochs(spark, folder, "2W")
@@ -239,7 +249,7 @@ def export_epochs_csv(spark: SparkSession, folder: str) -> DataFrame:
     from .session import run_folder
     from .sources.epoch_csv import read_epoch_csv, write_epoch_csv
     out = run_folder(spark, "epoch-export")
-    write_epoch_csv(preprocess_samples(_samples(spark, folder)), out, resume=False)
+    write_epoch_csv(preprocess_samples(_samples(spark, folder)), out)
     return read_epoch_csv(spark, out)
 
 
