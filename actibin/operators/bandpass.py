@@ -1,25 +1,22 @@
 """Causal Butterworth band-pass of signal columns, per recording, in row order.
 
-Each output is ``y[n] = sum_k h[k] x[n-k]`` over the recording's distinct
-samples in position order, from zero state at its first sample: the
-recursive filter, written with its impulse response cut where the rest is
-below 1e-13 (see :mod:`.filter_design`).  An output therefore needs only the
-``H = len(h) - 1`` samples before it, which lets a recording of any length be
-split into blocks:
-
-1. Rows are hash-partitioned once by (recording, position block); blocks are
-   ``block_size`` positions wide, so no task holds more than one block of a
-   recording however long it is.
-2. Per block, on that same partitioning: distinct sample count and the first
+The filter is recursive: an output depends on every earlier sample of its
+recording, through a small state (two numbers per filter section and column).
+That state is linear in what came before, so a recording of any length is
+filtered in parallel, without cutting or copying any of it:
+
+1. Rows are hash-partitioned once by (recording, position block) and sorted by
+   position.  Blocks are ``block_size`` positions wide, so no task must take a
+   whole recording.
+2. :func:`block_ends` runs over each stretch of rows from a zero state and
+   keeps one small row: its sample count, the state it ends in and the first
    missing or non-finite position of each column.
-3. Over those small block statistics: the first missing value before each
-   block on each column (a running minimum, a window per recording), and,
-   for recordings with more than one block only, which rows of earlier
-   blocks each block needs as warm-up (at least H distinct samples, or back
-   to the recording's start, also across lost stretches).
-4. Warm-up rows are copied to their block (a few thousand rows per block) and
-   cogrouped with the block's own rows; a pandas UDF sorts, de-duplicates and
-   convolves (FFT for long blocks), and drops the warm-up outputs.
+3. These small rows are chained per recording, in order, which gives the true
+   state at the start of each block.
+4. The same partitioned rows are filtered from those states.
+
+Tasks read their sorted rows batch by batch: memory does not grow with a
+recording, and many short recordings share one Python call.
 
 From a column's first null, NaN or infinite value on, that column's output is
 null for the rest of the recording, as the value would poison the recursion.
@@ -28,114 +25,187 @@ Settings may be one band for all recordings or a table with one per recording.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.magnitude import is_finite
 from ..shipping import ship_package
 from .epochs import floor_div
-from .filter_design import check_band, convolve_causal, design
+from .filter_design import design, run_filter
 
 BLOCK_SIZE = 1 << 18
+NEVER = np.iinfo(np.int64).max  # position of a missing value that does not occur
+
+BAND = T.StructType([T.StructField("low", T.DoubleType()), T.StructField("high", T.DoubleType()),
+                     T.StructField("rate", T.DoubleType()), T.StructField("order", T.IntegerType())])
+END_FIELDS = [T.StructField("_first", T.LongType()), T.StructField("_count", T.LongType()),
+              T.StructField("_band", BAND), T.StructField("_state", T.ArrayType(T.DoubleType())),
+              T.StructField("_missing", T.ArrayType(T.LongType()))]
+END_COLUMNS = [f.name for f in END_FIELDS]
+
+
+def _changes(batch: pa.RecordBatch, before: pa.RecordBatch | None, names: Sequence[str]) -> np.ndarray:
+    """Whether each row differs from the row before it in any of ``names``;
+    ``before`` is the last row of the batch before, None at the very start."""
+    changed = np.zeros(batch.num_rows, dtype=bool)
+    for name in names:
+        column = batch.column(name)
+        lead = column.slice(0, 1) if before is None else before.column(name)
+        shifted = pa.concat_arrays([lead, column.slice(0, len(column) - 1)])
+        changed |= pc.not_equal(column, shifted).to_numpy(zero_copy_only=False)
+    if before is None:
+        changed[0] = True
+    return changed
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], block: Sequence[str], position: str, cols: Sequence[str]):
+    """Per batch of sorted rows: its distinct samples, where blocks' stretches
+    start in them, whether the first continues the batch before, the positions,
+    the values (missing ones as 0) and each stretch's first missing positions."""
+    before = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        new_block = _changes(batch, before, block)
+        distinct = np.flatnonzero(new_block | _changes(batch, before, [position]))
+        before = batch.slice(batch.num_rows - 1, 1)
+        if len(distinct) == 0:
+            continue
+        rows = batch.take(pa.array(distinct))
+        new_block = new_block[distinct]
+        continues = not new_block[0]
+        new_block[0] = True
+        starts = np.flatnonzero(new_block)
+        pos = rows.column(position).to_numpy().astype(np.int64)
+        x = np.column_stack([rows.column(c).to_numpy(zero_copy_only=False) for c in cols]).astype(float)
+        bad = ~np.isfinite(x)
+        missing = np.minimum.reduceat(np.where(bad, pos[:, None], NEVER), starts, axis=0)
+        yield rows, starts, continues, pos, np.where(bad, 0.0, x), missing
+
+
+def _run_bands(bands: list[tuple], x: np.ndarray, starts: np.ndarray, states: list) -> tuple[np.ndarray, list]:
+    """:func:`run_filter` where each signal has its own band; a state of None is zero."""
+    y, ends = np.empty_like(x), [None] * len(starts)
+    lengths = np.diff(np.append(starts, len(x)))
+    for band in set(bands):
+        d = design(*band)
+        mine = [i for i, b in enumerate(bands) if b == band]
+        rows = np.repeat(np.array([b == band for b in bands]), lengths)
+        zero = np.zeros((x.shape[1], d.state_size))
+        entry = np.array([zero if states[i] is None else states[i] for i in mine])
+        y[rows], out = run_filter(d, x[rows], np.cumsum(lengths[mine]) - lengths[mine], entry)
+        for i, end in zip(mine, out):
+            ends[i] = end
+    return y, ends
+
+
+def _by_block(df: DataFrame, cols: list[str], keys: list[str], position: str, carry: list[str],
+              block_size: int) -> DataFrame:
+    """The rows to filter, partitioned by recording and block (``_blk``)."""
+    base = df.select(*keys, position, *[F.col(c).cast("double").alias(c) for c in cols], *carry)
+    base = base.withColumn("_blk", floor_div(F.col(position), F.lit(block_size)))
+    # Said here for both uses of the rows, so that the joins below infer no
+    # further filters and both uses share one shuffle.
+    for c in [*keys, position, "_blk"]:
+        base = base.where(F.col(c).isNotNull())
+    return base.repartition(*keys, "_blk")
 
-_DESIGN_COLS = ["_low", "_high", "_rate", "_order"]
-
-
-def _plan_copies(pdf: pd.DataFrame, *, keys: list[str], block: int) -> pd.DataFrame:
-    """Warm-up copy ranges of one recording with several blocks: for each block,
-    the rows of earlier blocks (``_src`` from position ``_lo`` on) it needs so
-    that at least ``warmup`` distinct samples precede it."""
-    pdf = pdf.sort_values("_blk")
-    blk = pdf["_blk"].to_numpy(np.int64)
-    cnt = pdf["_cnt"].to_numpy(np.int64)
-    warmup = design(float(pdf["_low"].iloc[0]), float(pdf["_high"].iloc[0]), float(pdf["_rate"].iloc[0]),
-                    int(pdf["_order"].iloc[0])).warmup
-    dst, src, lo = [], [], []
-    for j in range(1, len(blk)):
-        need = warmup
-        i = j - 1
-        while need > 0 and i >= 0:
-            w = need + (block - cnt[i])  # positions from the block's end holding >= need samples
-            dst.append(blk[j])
-            src.append(blk[i])
-            if w >= block:
-                lo.append(blk[i] * block)
-                need -= cnt[i]
-            else:
-                lo.append((blk[i] + 1) * block - w)
-                need = 0
-            i -= 1
-    out = pd.DataFrame({"_dst": np.array(dst, np.int64), "_src": np.array(src, np.int64),
-                        "_lo": np.array(lo, np.int64)})
-    for k in keys:
-        out[k] = pdf[k].iloc[0]
-    return out
-
-
-def _sorted_unique(pos: np.ndarray) -> np.ndarray:
-    """Indices that sort ``pos`` and keep the first row of each repeated position."""
-    order = np.argsort(pos, kind="stable")
-    ordered = pos[order]
-    keep = np.ones(len(order), dtype=bool)
-    keep[1:] = ordered[1:] != ordered[:-1]
-    return order[keep]
-
-
-def _filter_block(main: pd.DataFrame, side: pd.DataFrame, *, keys: list[str], position: str,
-                  cols: list[str], outs: list[str], carry: list[str], int_cols: list[str]) -> pd.DataFrame:
-    """Filter one block: warm-up rows from ``side``, the block's rows from ``main``.
-
-    Plain NumPy bookkeeping, as a call may handle only a handful of rows.
-    """
-    result_cols = keys + [position] + carry + outs
-    side_pos_na = side[position].isna().to_numpy()
-    plans = np.flatnonzero(side_pos_na & side["_src"].isna().to_numpy())
-    if len(main) == 0 or len(plans) == 0:
-        return pd.DataFrame({c: [] for c in result_cols})
-    p = plans[0]
-    d = design(float(side["_low"].iat[p]), float(side["_high"].iat[p]), float(side["_rate"].iat[p]),
-               int(side["_order"].iat[p]))
-
-    mpos_all = main[position].to_numpy(np.int64)
-    sel = _sorted_unique(mpos_all)
-    mpos = mpos_all[sel]
-    warm = np.flatnonzero(~side_pos_na)
-    if len(warm):
-        wpos_all = side[position].to_numpy(dtype="float64", na_value=np.nan)[warm].astype(np.int64)
-        wsel = _sorted_unique(wpos_all)
-        wsel = wsel[wpos_all[wsel] < mpos[0]]
-        wpos = wpos_all[wsel]
-        warm = warm[wsel]
+
+def _with_start(rows: DataFrame, blocks: DataFrame, block: list[str], position: str, columns: list[str]) -> DataFrame:
+    """``rows`` of the listed blocks, sorted, with ``columns`` of ``blocks`` as the
+    struct ``_start`` on each block's first row (position ``_first``) only."""
+    return rows.join(blocks.select(*block, "_first", *columns), block).select(
+        *rows.columns, F.when(F.col(position) == F.col("_first"), F.struct(*columns)).alias("_start")
+    ).sortWithinPartitions(*block, position)
+
+
+def _ends(rows: DataFrame, cols: list[str], keys: list[str], position: str, band: tuple,
+          settings: DataFrame | None) -> DataFrame:
+    """:func:`block_ends` over partitioned rows."""
+    block = [*keys, "_blk"]
+    if settings is None:
+        rows = rows.sortWithinPartitions(*block, position)
     else:
-        wpos = np.zeros(0, dtype=np.int64)
-    pos = np.concatenate([wpos, mpos])
-    n_warm = len(wpos)
-
-    out = {}
-    for k in keys:
-        out[k] = main[k].array.take(sel)
-    out[position] = mpos
-    for c in carry:
-        out[c] = main[c].array.take(sel)
-    for c, o in zip(cols, outs):
-        x = np.concatenate([side[c].to_numpy(dtype="float64", na_value=np.nan)[warm],
-                            main[c].to_numpy(dtype="float64", na_value=np.nan)[sel]])
-        bad = ~np.isfinite(x)
-        onset = side[f"_on_{c}"].iat[p]
-        onset = np.inf if pd.isna(onset) else float(onset)
-        if bad.any():
-            onset = min(onset, float(pos[bad].min()))
-        y = convolve_causal(np.where(bad, 0.0, x), d.h)[n_warm:]
-        out[o] = np.where(mpos >= onset, np.nan, y)
-    res = pd.DataFrame(out)
-    for c in int_cols:
-        res[c] = res[c].astype("Int64")
-    return res
+        # Settings meet the one row per block first: no join of samples on the recording alone.
+        bands = settings.select(*keys, F.struct(
+            F.col("low_cutoff").cast("double").alias("low"), F.col("high_cutoff").cast("double").alias("high"),
+            F.col("sample_rate").cast("double").alias("rate"), F.col("order").cast("int").alias("order")).alias("_band"))
+        firsts = rows.groupBy(*block).agg(F.min(position).alias("_first"))
+        rows = _with_start(rows, firsts.join(bands, keys), block, position, ["_band"])
+    schema = T.StructType([rows.schema[c] for c in block] + END_FIELDS)
+    own_bands = settings is not None
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = band
+        for part, starts, continues, pos, x, missing in _stretches(batches, block, position, cols):
+            bands = [band] * len(starts)
+            if own_bands:
+                begun = part.column("_start").take(pa.array(starts)).to_pylist()
+                bands = [last if i == 0 and continues else tuple(s["_band"].values()) for i, s in enumerate(begun)]
+            last = bands[-1]
+            _, states = _run_bands(bands, x, starts, [None] * len(starts))
+            ids = part.select(block).take(pa.array(starts))
+            names = BAND.fieldNames()
+            yield pa.RecordBatch.from_arrays([
+                *ids.columns, pa.array(pos[starts]), pa.array(np.diff(np.append(starts, len(x)))),
+                pa.array([dict(zip(names, b)) for b in bands],
+                         pa.struct([("low", pa.float64()), ("high", pa.float64()), ("rate", pa.float64()), ("order", pa.int32())])),
+                pa.array([s.ravel() for s in states], pa.list_(pa.float64())),
+                pa.array(list(missing), pa.list_(pa.int64())),
+            ], names=schema.fieldNames())
+
+    return rows.mapInArrow(ends, schema)
+
+
+def _block_starts(ends: DataFrame, keys: list[str]) -> DataFrame:
+    """Chain the stretches of each recording: per block, its first position, its
+    band, the state it starts in (null: zero) and each column's first missing
+    position before it."""
+    schema = T.StructType([ends.schema[c] for c in [*keys, "_blk", "_first", "_band", "_state", "_missing"]])
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, state, missing = None, None, None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            new_recording = _changes(batch, before, keys)
+            new_block = new_recording | _changes(batch, before, ["_blk"])
+            before = batch.slice(batch.num_rows - 1, 1)
+            states, gaps = [], []
+            columns = [batch.column(c).to_pylist() for c in ("_count", "_band", "_state", "_missing")]
+            for i, (count, band, end, gap) in enumerate(zip(*columns)):
+                if new_recording[i]:
+                    state, missing = None, None
+                if new_block[i]:
+                    states.append(None if state is None else state.ravel())
+                    gaps.append(missing)
+                end = np.array(end).reshape(len(gap), -1)
+                state = end if state is None else design(*band.values()).carry(state, count) + end
+                missing = np.array(gap) if missing is None else np.minimum(missing, gap)
+            firsts = batch.select([*keys, "_blk", "_first", "_band"]).take(pa.array(np.flatnonzero(new_block)))
+            yield pa.RecordBatch.from_arrays(
+                [*firsts.columns, pa.array(states, pa.list_(pa.float64())), pa.array(gaps, pa.list_(pa.int64()))],
+                names=schema.fieldNames())
+
+    return ends.repartition(*keys).sortWithinPartitions(*keys, "_blk", "_first").mapInArrow(chain, schema)
+
+
+def block_ends(df: DataFrame, columns: Sequence[str], *, low: float = 0.5, high: float = 20.0,
+               sample_rate: float = 100.0, order: int = 4, keys: Sequence[str] = ("recording_id",),
+               position: str = "sample_idx", block_size: int = BLOCK_SIZE) -> DataFrame:
+    """What later blocks need to know of each block of ``df``: one or a few rows
+    per block with the keys, ``_blk`` and :data:`END_COLUMNS`.  Kept in a store,
+    they let :func:`bandpass` continue a recording without its earlier rows."""
+    ship_package(df.sparkSession)
+    keys, cols = list(keys), list(columns)
+    band = (float(low), float(high), float(sample_rate), int(order))
+    design(*band)
+    return _ends(_by_block(df, cols, keys, position, [], block_size), cols, keys, position, band, None)
 
 
 def bandpass(
@@ -151,6 +221,7 @@ def bandpass(
     carry: Sequence[str] = (),
     outputs: Sequence[str] | None = None,
     settings: DataFrame | None = None,
+    ends: DataFrame | None = None,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Band-pass ``columns`` of each recording in ``position`` order.
@@ -161,93 +232,46 @@ def bandpass(
     One band (``low``, ``high``, ``sample_rate``, ``order``) applies to every
     recording unless ``settings`` gives ``keys`` plus ``low_cutoff``,
     ``high_cutoff``, ``sample_rate`` and ``order`` per recording; recordings
-    missing from it are dropped.
+    missing from it are dropped.  ``ends`` may give the :func:`block_ends` of
+    all blocks up to and including those of ``df``, which then needs to hold
+    only the (whole) blocks to filter.
 
     Returns one row per distinct (keys, position): the keys, position, carry
     columns and the filtered columns, named ``outputs`` (default: the input
     names).  Outputs are null from a column's first missing or non-finite
     value on.
     """
-    keys = list(keys)
-    cols = list(columns)
+    keys, cols = list(keys), list(columns)
     outs = list(outputs) if outputs is not None else cols
     carry = [c for c in carry if c not in keys and c != position]
-    spark = df.sparkSession
-    ship_package(spark)
-
-    base = df.select(*keys, position, *[F.col(c).cast("double").alias(c) for c in cols], *carry)
-    if settings is not None:
-        base = base.join(settings.select(*keys), keys, "left_semi")
-    base = base.withColumn("_blk", floor_div(F.col(position), F.lit(block_size)))
-    # Keys and positions are never null; saying so here keeps the filters the
-    # joins below would infer from being pushed under the repartition, so every
-    # branch reuses this one shuffle of the samples.
-    not_null = F.col(position).isNotNull() & F.col("_blk").isNotNull()
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    base = base.where(not_null)
-    part = base.repartition(*keys, "_blk")
-
-    stats = part.groupBy(*keys, "_blk").agg(
-        F.countDistinct(position).alias("_cnt"),
-        *[F.min(F.when(~is_finite(c), F.col(position))).cast("double").alias(f"_bad_{c}") for c in cols],
-    )
+    ship_package(df.sparkSession)
+    band = (float(low), float(high), float(sample_rate), int(order))
     if settings is None:
-        check_band(low, high, sample_rate)
-        design(float(low), float(high), float(sample_rate), int(order))
-        stats = stats.select("*", F.lit(float(low)).alias("_low"), F.lit(float(high)).alias("_high"),
-                             F.lit(float(sample_rate)).alias("_rate"), F.lit(int(order)).alias("_order"))
-    else:
-        s = settings.select(*keys, F.col("low_cutoff").cast("double").alias("_low"),
-                            F.col("high_cutoff").cast("double").alias("_high"),
-                            F.col("sample_rate").cast("double").alias("_rate"),
-                            F.col("order").cast("int").alias("_order"))
-        stats = stats.join(s, keys)
-
-    key_fields = [df.schema[k] for k in keys]
-    pos_type = df.schema[position].dataType
-
-    # Per block: the first missing value of each column in any earlier block
-    # (a running minimum over the small block statistics) and the design.
-    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    plan_rows = stats.select(
-        *[F.col(k).alias(k) for k in keys], F.col("_blk").alias("_blk"),
-        F.lit(None).cast(pos_type).alias(position), *[F.lit(None).cast("double").alias(c) for c in cols],
-        *[F.min(f"_bad_{c}").over(earlier).cast("long").alias(f"_on_{c}") for c in cols],
-        *[F.col(d) for d in _DESIGN_COLS], F.lit(None).cast("long").alias("_src"),
-    )
-
-    # Warm-up copies, planned in Python only for recordings with several blocks.
-    multi = stats.withColumn("_nblk", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where("_nblk > 1")
-    copy_schema = T.StructType(key_fields + [T.StructField("_dst", T.LongType()), T.StructField("_src", T.LongType()),
-                                             T.StructField("_lo", T.LongType())])
-
-    def plan_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _plan_copies(pdf, keys=keys, block=block_size)[copy_schema.fieldNames()]
-
-    ranges = (multi.select(*keys, "_blk", "_cnt", *_DESIGN_COLS).groupBy(*keys).applyInPandas(plan_fn, copy_schema)
-              .select(*keys, F.col("_src").alias("_blk"), "_dst", "_lo"))
-    copies = (
-        part.join(ranges, keys + ["_blk"])
-        .where(F.col(position) >= F.col("_lo"))
-        .select(*[F.col(k).alias(k) for k in keys], F.col("_dst").alias("_blk"), F.col(position).alias(position),
-                *[F.col(c).alias(c) for c in cols],
-                *[F.lit(None).cast("long").alias(f"_on_{c}") for c in cols],
-                *[F.lit(None).cast(plan_rows.schema[d].dataType).alias(d) for d in _DESIGN_COLS],
-                F.col("_blk").alias("_src"))
-    )
-    side = copies.unionByName(plan_rows)
-
-    carry_fields = [df.schema[c] for c in carry]
-    out_schema = T.StructType(
-        key_fields + [df.schema[position]] + carry_fields
-        + [T.StructField(o, T.DoubleType()) for o in outs]
-    )
-    int_cols = [f.name for f in carry_fields if isinstance(f.dataType, (T.LongType, T.IntegerType))]
-
-    def filter_fn(main: pd.DataFrame, side_pdf: pd.DataFrame) -> pd.DataFrame:
-        res = _filter_block(main, side_pdf, keys=keys, position=position, cols=cols, outs=outs,
-                            carry=carry, int_cols=int_cols)
-        return res[out_schema.fieldNames()]
-
-    return part.groupBy(*keys, "_blk").cogroup(side.groupBy(*keys, "_blk")).applyInPandas(filter_fn, out_schema)
+        design(*band)
+    block = [*keys, "_blk"]
+    rows = _by_block(df, cols, keys, position, carry, block_size)
+    if ends is None:
+        ends = _ends(rows, cols, keys, position, band, settings)
+    started = _with_start(rows, _block_starts(ends, keys), block, position, ["_band", "_state", "_missing"])
+    passed = [*keys, position, *carry]
+    schema = T.StructType([df.schema[c] for c in passed] + [T.StructField(o, T.DoubleType()) for o in outs])
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for part, starts, continues, pos, x, missing in _stretches(batches, block, position, cols):
+            entry = []
+            for i, s in enumerate(part.column("_start").take(pa.array(starts)).to_pylist()):
+                if i == 0 and continues:
+                    entry.append(last)
+                    continue
+                state = None if s["_state"] is None else np.array(s["_state"]).reshape(len(cols), -1)
+                entry.append((tuple(s["_band"].values()), state, s["_missing"] or [NEVER] * len(cols)))
+            y, states = _run_bands([e[0] for e in entry], x, starts, [e[1] for e in entry])
+            missing = np.minimum(missing, np.array([e[2] for e in entry], dtype=np.int64))
+            last = (entry[-1][0], states[-1], list(missing[-1]))
+            lost = pos[:, None] >= np.repeat(missing, np.diff(np.append(starts, len(x))), axis=0)
+            yield pa.RecordBatch.from_arrays(
+                [*part.select(passed).columns, *[pa.array(y[:, j], mask=lost[:, j]) for j in range(len(cols))]],
+                names=schema.fieldNames())
+
+    return started.mapInArrow(filtered, schema)

@@ -6,10 +6,10 @@ kept as second-order sections (each with numerator ``1, 0, -1``): the same
 filter as the expanded ``(b, a)`` polynomials, but numerically stable for
 narrow bands and high orders where the polynomial form diverges.
 
-For distributed filtering the design also gives the impulse response cut
-where its remaining tail is negligible: an output then depends only on the
-last ``len(h) - 1`` inputs, so blocks of a recording can be filtered
-independently once they see that many samples before them.
+A design also holds the matrices that carry the filter over a short segment of
+samples at once: its outputs and the state it ends in are linear in the
+segment's inputs and in the state it starts from.  :func:`run_filter` strings
+segments together, so the recursion is followed exactly, at any length.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Sum of |h| beyond the cut, for an input of unit size; far below the 1e-9 g
-# agreement the engine promises.
-TAIL_TOLERANCE = 1e-13
+SEGMENT = 64  # samples that one step of matrix products covers
 
 
 def check_band(low: float, high: float, sample_rate: float) -> None:
@@ -38,19 +36,26 @@ def check_band(low: float, high: float, sample_rate: float) -> None:
 
 @dataclass(frozen=True)
 class BandpassDesign:
-    """A designed filter: ``sos`` rows are ``b0 b1 b2 1 a1 a2``; ``h`` the cut impulse response."""
+    """A designed filter: ``sos`` rows are ``b0 b1 b2 1 a1 a2``.
+
+    The state holds two numbers per section.  Over a segment of n samples,
+    outputs are ``inputs @ input_output + state @ state_output`` and the end
+    state is ``inputs @ input_state + state @ powers[n]``.
+    """
 
-    low: float
-    high: float
-    sample_rate: float
-    order: int
     sos: np.ndarray
-    h: np.ndarray
+    input_output: np.ndarray
+    state_output: np.ndarray
+    input_state: np.ndarray
+    powers: np.ndarray
 
     @property
-    def warmup(self) -> int:
-        """Samples before a block that its outputs depend on."""
-        return len(self.h) - 1
+    def state_size(self) -> int:
+        return 2 * len(self.sos)
+
+    def carry(self, state: np.ndarray, samples: int) -> np.ndarray:
+        """The state after ``samples`` inputs of zero."""
+        return state @ np.linalg.matrix_power(self.powers[1], samples)
 
 
 def butter_bandpass_sos(low: float, high: float, sample_rate: float, order: int = 4) -> np.ndarray:
@@ -86,23 +91,16 @@ def butter_bandpass_sos(low: float, high: float, sample_rate: float, order: int
     return sos
 
 
-def sos_filter(sos: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Run the sections over ``x`` from zero state (direct form II transposed).
-
-    A plain sample loop: used to derive impulse responses and in tests; the
-    distributed path convolves with the impulse response instead.
-    """
-    y = np.asarray(x, dtype=float).copy()
-    for b0, b1, b2, _, a1, a2 in sos:
-        z1 = z2 = 0.0
-        out = np.empty_like(y)
-        for i, v in enumerate(y):
-            o = b0 * v + z1
-            z1 = b1 * v - a1 * o + z2
-            z2 = b2 * v - a2 * o
-            out[i] = o
-        y = out
-    return y
+def _step(sos: np.ndarray, value: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One sample through all sections (direct form II transposed), for many
+    independent signals: their outputs and next states."""
+    after = np.empty_like(state)
+    for i, (b0, b1, b2, _, a1, a2) in enumerate(sos):
+        out = b0 * value + state[:, 2 * i]
+        after[:, 2 * i] = b1 * value - a1 * out + state[:, 2 * i + 1]
+        after[:, 2 * i + 1] = b2 * value - a2 * out
+        value = out
+    return value, after
 
 
 def pole_radius(sos: np.ndarray) -> float:
@@ -110,31 +108,56 @@ def pole_radius(sos: np.ndarray) -> float:
     return float(max(radii))
 
 
-def impulse_response(sos: np.ndarray, tolerance: float = TAIL_TOLERANCE) -> np.ndarray:
-    """Impulse response up to where the sum of the remaining |h| is below ``tolerance``."""
-    r = pole_radius(sos)
-    if r >= 1.0:
-        raise ValueError("band-pass design is unstable")
-    length = 64
-    while True:
-        length = max(length, int(math.ceil(math.log(tolerance * 1e-3) / math.log(r))) + 64)
-        imp = np.zeros(length)
-        imp[0] = 1.0
-        h = sos_filter(sos, imp)
-        tail = np.cumsum(np.abs(h)[::-1])[::-1]  # tail[k] = sum of |h[k:]|
-        # Geometric bound for what lies beyond the computed length.
-        beyond = abs(h[-1]) * r / (1 - r) * 4
-        ok = np.nonzero(tail + beyond < tolerance)[0]
-        if len(ok):
-            return h[: ok[0]]
-        length *= 2
-
-
 @functools.lru_cache(maxsize=256)
 def design(low: float, high: float, sample_rate: float, order: int = 4) -> BandpassDesign:
     """Design (and cache) the band-pass for one setting."""
     sos = butter_bandpass_sos(low, high, sample_rate, order)
-    return BandpassDesign(float(low), float(high), float(sample_rate), int(order), sos, impulse_response(sos))
+    if pole_radius(sos) >= 1.0:
+        raise ValueError("band-pass design is unstable")
+    size = 2 * len(sos)
+    # Follow each unit state, and in the last row a unit input, for one segment.
+    state = np.vstack([np.eye(size), np.zeros(size)])
+    value = np.append(np.zeros(size), 1.0)
+    powers, outputs, pulse_states = [np.eye(size)], [], []
+    for _ in range(SEGMENT):
+        out, state = _step(sos, value, state)
+        value = np.zeros(size + 1)
+        outputs.append(out)
+        powers.append(state[:size])
+        pulse_states.append(state[size])
+    outputs = np.array(outputs)
+    delay = np.arange(SEGMENT)[None, :] - np.arange(SEGMENT)[:, None]  # output place minus input place
+    input_output = np.where(delay >= 0, outputs[np.maximum(delay, 0), size], 0.0)
+    return BandpassDesign(sos, input_output, outputs[:, :size].T.copy(), np.array(pulse_states[::-1]), np.array(powers))
+
+
+def run_filter(d: BandpassDesign, x: np.ndarray, starts: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Filter several signals laid end to end.
+
+    ``x`` is (samples, columns); signal i begins at row ``starts[i]`` in state
+    ``states[i]`` (columns, state size).  Returns the outputs and the state in
+    which each signal ends.
+    """
+    lengths = np.diff(np.append(starts, len(x)))
+    pieces = -(-lengths // SEGMENT)
+    signal = np.repeat(np.arange(len(starts)), pieces)
+    piece = np.arange(len(signal)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begin = starts[signal] + piece * SEGMENT
+    size = np.minimum(SEGMENT, starts[signal] + lengths[signal] - begin)
+    # Segments end at the last place; leading zeros leave a zero state at zero.
+    row = (begin + size)[:, None] - SEGMENT + np.arange(SEGMENT)
+    inputs = np.where((row >= begin[:, None])[:, :, None], x[np.maximum(row, 0)], 0.0).transpose(0, 2, 1)
+    gained = inputs @ d.input_state
+    entry = np.empty_like(gained)
+    ends = np.empty_like(states)
+    for i, s in enumerate(signal):
+        state = states[s] if piece[i] == 0 else ends[s]
+        entry[i] = state
+        ends[s] = state @ d.powers[size[i]] + gained[i]
+    forced, free = inputs @ d.input_output, entry @ d.state_output
+    segment = np.repeat(np.arange(len(signal)), size)
+    place = np.arange(len(x)) - begin[segment]
+    return forced[segment, :, place + SEGMENT - size[segment]] + free[segment, :, place], ends
 
 
 def polynomial_coefficients(sos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,15 +177,3 @@ def frequency_gain(sos: np.ndarray, freq: float, sample_rate: float) -> float:
     for b0, b1, b2, a0, a1, a2 in sos:
         g *= (b0 + b1 * z + b2 * z * z) / (a0 + a1 * z + a2 * z * z)
     return float(abs(g))
-
-
-def convolve_causal(x: np.ndarray, h: np.ndarray) -> np.ndarray:
-    """``y[n] = sum_k h[k] x[n-k]`` for ``n < len(x)``, zero before the start."""
-    n = len(x)
-    if n == 0:
-        return np.zeros(0)
-    taps = h[: n]
-    if n * len(taps) <= 2_000_000:
-        return np.convolve(x, taps)[:n]
-    size = 1 << int(math.ceil(math.log2(n + len(taps) - 1)))
-    return np.fft.irfft(np.fft.rfft(x, size) * np.fft.rfft(taps, size), size)[:n]

@@ -6,12 +6,30 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def to_pandas(df) -> pd.DataFrame:
+    """The rows of ``df``, whose missing numbers must be null: pandas would show NaN alike."""
+    table = df.toArrow()
+    for name, column in zip(table.column_names, table.columns):
+        if pa.types.is_floating(column.type):
+            assert not pc.any(pc.is_nan(column)).as_py(), f"{name} holds NaN"
     return df.toPandas()
 
 
+def sos_filter(sos: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Second-order sections over ``x`` from zero state, sample by sample."""
+    y = np.asarray(x, dtype=float).copy()
+    for b0, b1, b2, _, a1, a2 in sos:
+        z1 = z2 = 0.0
+        for i, v in enumerate(y):
+            y[i] = b0 * v + z1
+            z1, z2 = b1 * v - a1 * y[i] + z2, b2 * v - a2 * y[i]
+    return y
+
+
 def _norm(col: pd.Series) -> pd.Series:
     if pd.api.types.is_datetime64_any_dtype(col):
         return col.astype("datetime64[us]").astype("int64").where(col.notna(), None)

@@ -7,11 +7,11 @@ import math
 import numpy as np
 import pytest
 
-from actibin.operators.bandpass import bandpass
+from actibin.operators.bandpass import bandpass, block_ends
 from actibin.operators.filter_design import (
-    butter_bandpass_sos, design, frequency_gain, polynomial_coefficients, pole_radius, sos_filter,
+    butter_bandpass_sos, design, frequency_gain, polynomial_coefficients, pole_radius,
 )
-from frames import to_pandas
+from frames import sos_filter, to_pandas
 
 
 def test_default_design_matches_textbook_coefficients():
@@ -22,7 +22,7 @@ def test_default_design_matches_textbook_coefficients():
     assert np.allclose(a, [1, -4.750852873449886, 9.74803828289117, -11.61718381935393, 9.105102432554403,
                            -4.860065248062243, 1.6714553405834507, -0.32940269151425133, 0.03290930798725281],
                        rtol=1e-10)
-    assert np.allclose(d.h[:6], [0.042999115, 0.204282470, 0.379362477, 0.310470604, 0.016630556, -0.191380686],
+    assert np.allclose(d.input_output[0, :6], [0.042999115, 0.204282470, 0.379362477, 0.310470604, 0.016630556, -0.191380686],
                        atol=1e-9)
     assert abs(pole_radius(d.sos) - 0.9884215) < 1e-7
 
@@ -100,3 +100,34 @@ def test_invalid_band_fails_before_work(spark):
     df = spark.createDataFrame([(1, 0, 1.0)], "recording_id long, sample_idx long, v double")
     with pytest.raises(ValueError):
         bandpass(df, ["v"], low=20.0, high=20.0)
+
+
+def test_huge_value_leaves_no_trace_beyond_the_recursion(spark):
+    x = np.random.default_rng(5).normal(size=30_000)
+    x[700] = 1e8
+    df = spark.createDataFrame([(1, i, float(v)) for i, v in enumerate(x)], "recording_id long, sample_idx long, v double")
+    got = to_pandas(bandpass(df, ["v"], block_size=4096)).sort_values("sample_idx").v.to_numpy()
+    assert np.allclose(got, sos_filter(design(0.5, 20.0, 100.0, 4).sos, x), rtol=1e-6, atol=1e-9)
+
+
+def test_filter_continues_from_stored_block_ends(spark):
+    x = np.random.default_rng(6).normal(size=1000)
+    df = spark.createDataFrame([(1, i, float(v)) for i, v in enumerate(x)], "recording_id long, sample_idx long, v double")
+    ends = block_ends(df, ["v"], block_size=100)
+    got = to_pandas(bandpass(df.where("sample_idx >= 700"), ["v"], ends=ends, block_size=100)).sort_values("sample_idx")
+    assert list(got.sample_idx) == list(range(700, 1000))
+    assert np.allclose(got.v, sos_filter(design(0.5, 20.0, 100.0, 4).sos, x)[700:], atol=1e-11)
+
+
+def test_samples_are_shuffled_once_by_block(spark):
+    df = spark.range(1000).selectExpr("id % 3 recording_id", "id sample_idx", "rand() v", "id * 10 t_us")
+    out = bandpass(df, ["v"], carry=["t_us"])
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+
+
+def test_empty_table(spark):
+    df = spark.createDataFrame([], "recording_id long, sample_idx long, v double")
+    assert bandpass(df, ["v"]).count() == 0

@@ -11,8 +11,8 @@ import pandas as pd
 import pytest
 
 from actibin import jobs
-from actibin.operators.filter_design import design, sos_filter
-from frames import assert_same_rows, to_pandas
+from actibin.operators.filter_design import design
+from frames import assert_same_rows, sos_filter, to_pandas
 
 
 def _wall(text: pd.Series) -> pd.Series:
