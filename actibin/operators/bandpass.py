@@ -41,11 +41,13 @@ from .filter_design import design, run_filter
 BLOCK_SIZE = 1 << 18
 NEVER = np.iinfo(np.int64).max  # position of a missing value that does not occur
 
+# States (doubles) and missing positions (longs) travel as the bytes of their
+# arrays: Spark sends array columns of many rows to Python far more slowly.
 BAND = T.StructType([T.StructField("low", T.DoubleType()), T.StructField("high", T.DoubleType()),
                      T.StructField("rate", T.DoubleType()), T.StructField("order", T.IntegerType())])
 END_FIELDS = [T.StructField("_first", T.LongType()), T.StructField("_count", T.LongType()),
-              T.StructField("_band", BAND), T.StructField("_state", T.ArrayType(T.DoubleType())),
-              T.StructField("_missing", T.ArrayType(T.LongType()))]
+              T.StructField("_band", BAND), T.StructField("_state", T.BinaryType()),
+              T.StructField("_missing", T.BinaryType())]
 END_COLUMNS = [f.name for f in END_FIELDS]
 
 
@@ -155,8 +157,8 @@ def _ends(rows: DataFrame, cols: list[str], keys: list[str], position: str, band
                 *ids.columns, pa.array(pos[starts]), pa.array(np.diff(np.append(starts, len(x)))),
                 pa.array([dict(zip(names, b)) for b in bands],
                          pa.struct([("low", pa.float64()), ("high", pa.float64()), ("rate", pa.float64()), ("order", pa.int32())])),
-                pa.array([s.ravel() for s in states], pa.list_(pa.float64())),
-                pa.array(list(missing), pa.list_(pa.int64())),
+                pa.array([s.tobytes() for s in states], pa.binary()),
+                pa.array([m.tobytes() for m in missing], pa.binary()),
             ], names=schema.fieldNames())
 
     return rows.mapInArrow(ends, schema)
@@ -182,14 +184,15 @@ def _block_starts(ends: DataFrame, keys: list[str]) -> DataFrame:
                 if new_recording[i]:
                     state, missing = None, None
                 if new_block[i]:
-                    states.append(None if state is None else state.ravel())
-                    gaps.append(missing)
-                end = np.array(end).reshape(len(gap), -1)
+                    states.append(None if state is None else state.tobytes())
+                    gaps.append(None if missing is None else missing.tobytes())
+                gap = np.frombuffer(gap, np.int64)
+                end = np.frombuffer(end).reshape(len(gap), -1)
                 state = end if state is None else design(*band.values()).carry(state, count) + end
-                missing = np.array(gap) if missing is None else np.minimum(missing, gap)
+                missing = gap if missing is None else np.minimum(missing, gap)
             firsts = batch.select([*keys, "_blk", "_first", "_band"]).take(pa.array(np.flatnonzero(new_block)))
             yield pa.RecordBatch.from_arrays(
-                [*firsts.columns, pa.array(states, pa.list_(pa.float64())), pa.array(gaps, pa.list_(pa.int64()))],
+                [*firsts.columns, pa.array(states, pa.binary()), pa.array(gaps, pa.binary())],
                 names=schema.fieldNames())
 
     return ends.repartition(*keys).sortWithinPartitions(*keys, "_blk", "_first").mapInArrow(chain, schema)
@@ -264,11 +267,15 @@ def bandpass(
                 if i == 0 and continues:
                     entry.append(last)
                     continue
-                state = None if s["_state"] is None else np.array(s["_state"]).reshape(len(cols), -1)
-                entry.append((tuple(s["_band"].values()), state, s["_missing"] or [NEVER] * len(cols)))
+                if s["_state"] is None:
+                    state, gaps = None, np.full(len(cols), NEVER)
+                else:
+                    state = np.frombuffer(s["_state"]).reshape(len(cols), -1)
+                    gaps = np.frombuffer(s["_missing"], np.int64)
+                entry.append((tuple(s["_band"].values()), state, gaps))
             y, states = _run_bands([e[0] for e in entry], x, starts, [e[1] for e in entry])
-            missing = np.minimum(missing, np.array([e[2] for e in entry], dtype=np.int64))
-            last = (entry[-1][0], states[-1], list(missing[-1]))
+            missing = np.minimum(missing, np.array([e[2] for e in entry]))
+            last = (entry[-1][0], states[-1], missing[-1])
             lost = pos[:, None] >= np.repeat(missing, np.diff(np.append(starts, len(x))), axis=0)
             yield pa.RecordBatch.from_arrays(
                 [*part.select(passed).columns, *[pa.array(y[:, j], mask=lost[:, j]) for j in range(len(cols))]],

@@ -146,18 +146,19 @@ def run_filter(d: BandpassDesign, x: np.ndarray, starts: np.ndarray, states: np.
     size = np.minimum(SEGMENT, starts[signal] + lengths[signal] - begin)
     # Segments end at the last place; leading zeros leave a zero state at zero.
     row = (begin + size)[:, None] - SEGMENT + np.arange(SEGMENT)
-    inputs = np.where((row >= begin[:, None])[:, :, None], x[np.maximum(row, 0)], 0.0).transpose(0, 2, 1)
-    gained = inputs @ d.input_state
-    entry = np.empty_like(gained)
+    inputs = np.where(row >= begin[:, None], x.T[:, np.maximum(row, 0)], 0.0)  # (columns, segments, SEGMENT)
+    gained = (inputs @ d.input_state).transpose(1, 0, 2)
+    entry = np.empty(gained.shape)
     ends = np.empty_like(states)
     for i, s in enumerate(signal):
         state = states[s] if piece[i] == 0 else ends[s]
         entry[i] = state
         ends[s] = state @ d.powers[size[i]] + gained[i]
-    forced, free = inputs @ d.input_output, entry @ d.state_output
+    forced = inputs @ d.input_output
+    free = np.ascontiguousarray(entry.transpose(1, 0, 2)) @ d.state_output
     segment = np.repeat(np.arange(len(signal)), size)
     place = np.arange(len(x)) - begin[segment]
-    return forced[segment, :, place + SEGMENT - size[segment]] + free[segment, :, place], ends
+    return (forced[:, segment, place + SEGMENT - size[segment]] + free[:, segment, place]).T, ends
 
 
 def polynomial_coefficients(sos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
