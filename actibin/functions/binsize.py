@@ -17,8 +17,6 @@ import math
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .timeparse import MICROS_PER_DAY
@@ -101,8 +99,7 @@ class BinRule:
 
 def parse_binsize(binsize: str | None) -> BinRule:
     """Parse a bin size; raise ``ValueError`` with a reason when it is not valid."""
-    if binsize is None or binsize == "":
-        raise ValueError("binsize must be provided.")
+    binsize = binsize or ""
     m = _CALENDAR_FULL.fullmatch(binsize)
     if m:
         n = int(m.group(1)) if m.group(1) is not None else 1
@@ -150,36 +147,3 @@ RULE_SCHEMA = T.StructType(
         T.StructField("needs_origin", T.BooleanType()),
     ]
 )
-
-
-def rule_struct(rule: BinRule) -> Column:
-    """The rule as a literal struct column (constant-folded by Catalyst)."""
-    return F.struct(
-        F.lit(rule.kind).alias("kind"),
-        F.lit(rule.width_us).cast("bigint").alias("width_us"),
-        F.lit(rule.cell_us).cast("bigint").alias("cell_us"),
-        F.lit(rule.n).cast("bigint").alias("n"),
-        F.lit(rule.months).cast("bigint").alias("months"),
-        F.lit(rule.week_end).cast("bigint").alias("week_end"),
-        F.lit(rule.label_end).alias("label_end"),
-        F.lit(rule.needs_origin).alias("needs_origin"),
-    )
-
-
-def rule_table(spark: SparkSession, binsizes) -> DataFrame:
-    """Small table ``binsize, rule`` for the valid bin sizes among ``binsizes``.
-
-    Bin sizes come from a settings table of processing profiles, which is
-    small and does not grow with the data.
-    """
-    rows = []
-    for b in sorted({b for b in binsizes if b is not None}):
-        try:
-            r = parse_binsize(b)
-        except ValueError:
-            continue
-        rows.append((b, (r.kind, r.width_us, r.cell_us, r.n, r.months, r.week_end,
-                         r.label_end, r.needs_origin)))
-    schema = T.StructType([T.StructField("binsize", T.StringType()),
-                           T.StructField("rule", RULE_SCHEMA)])
-    return spark.createDataFrame(rows, schema)

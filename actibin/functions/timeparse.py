@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
-# Accepted device time text: date, a space or T, time of day, an optional
-# fraction of 1 to 6 digits and an optional zone suffix, which is ignored.
-TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?$"
-
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+# Accepted device time text: date, a space or T, time of day, an optional
+# fraction of 1 to 6 digits and an optional zone suffix, which is ignored.
 # One pass that both validates and normalises: a valid text becomes
 # "<date> <time>Z", anything else (the second alternative) becomes " Z",
 # which no cast accepts.
@@ -51,6 +49,22 @@ def wall_micros_from_text(text: Column) -> Column:
     return F.unix_micros(utc)
 
 
+def wall_micros_from_nanos(nanos: Column) -> Column:
+    """Wall micros of a count of nanoseconds since 1970-01-01 00:00, rounded down.
+
+    Refers to ``nanos`` several times: pass a column reference, not an expression.
+    """
+    whole = F.call_function("div", nanos, F.lit(1000))
+    return F.when(nanos % 1000 < 0, whole - 1).otherwise(whole)
+
+
+def wall_micros_from_pattern(text: Column, pattern: str) -> Column:
+    """Wall micros of a time text written in a datetime ``pattern`` without a zone,
+    such as ``MM/dd/yyyy HH:mm:ss``; null when the text does not follow it."""
+    utc = F.try_to_timestamp(F.concat(_strip(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.unix_micros(utc)
+
+
 def parse_time(text: Column) -> Column:
     """TIMESTAMP_NTZ of a device time text; see :func:`wall_micros_from_text`."""
     return ntz_from_wall_micros(wall_micros_from_text(text))

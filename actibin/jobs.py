@@ -15,11 +15,25 @@ from .functions.magnitude import svm
 from .functions.timeparse import ntz_from_wall_micros
 from .operators import quality
 from .operators.bandpass import bandpass
-from .operators.epochs import epoch_means
+from .plans import compare
 from .plans import manifest as manifest_plan
+from .plans.block_incremental import upsert_by_block
+from .plans.by_profile import by_profile_job
+from .plans.files import csv_samples, preprocess_files_job
+from .plans.incremental import read_table_rows
 from .plans.preprocess import preprocess_samples, sample_rows
+from .session import run_folder
 from .sources import csv_lines
-from .sources.samples import distinct_samples, timed_samples, with_time
+from .sources.epoch_csv import read_epoch_csv, write_epoch_csv
+from .sources.samples import (
+    distinct_samples,
+    ingest,
+    ingest_job,
+    read_with_part,
+    timed_samples,
+    with_time,
+    write_clean_samples,
+)
 from .sources.tables import read_table
 
 EPOCH_COLUMNS = ["recording_id", "Time", "Ax", "Ay", "Az", "SVM"]
@@ -38,24 +52,27 @@ def validate_settings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each manifest recording's effective settings and whether it can run."""
-    status = manifest_plan.check_manifest(
+    """Each manifest recording's effective settings and whether it can run,
+    written (with a report of those that cannot) and read back."""
+    paths = manifest_plan.manifest_job(
         read_table(spark, folder, "recordings"), read_table(spark, folder, "settings"),
-        _samples(spark, folder), read_table(spark, folder, "raw_lines"),
+        _samples(spark, folder), read_table(spark, folder, "raw_lines"), run_folder(spark, "manifest"),
     )
-    return status.select("recording_id", "status", "binsize", "apply_filter", "sample_rate",
+    return spark.read.parquet(paths["status"]).select("recording_id", "status", "binsize", "apply_filter", "sample_rate",
                          "low_cutoff", "high_cutoff")
 
 
 def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Per raw CSV file: header, blank, short and long lines, missing tokens, line ends, readability."""
-    return csv_lines.file_check(read_table(spark, folder, "raw_lines"), read_table(spark, folder, "recordings")).drop("reason")
+    """Per raw CSV file: header, blank, short and long lines, missing tokens, line ends,
+    readability; written (with a report of unreadable files) and read back."""
+    paths = csv_lines.file_check_job(read_table(spark, folder, "raw_lines"), read_table(spark, folder, "recordings"),
+                                     run_folder(spark, "csv-check"))
+    return spark.read.parquet(paths["files"]).drop("reason")
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Typed samples of the readable raw CSV files, numbered in line order,
     written as a table (with a report of unreadable files) and read back."""
-    from .session import run_folder
     paths = csv_lines.scan_job(read_table(spark, folder, "raw_lines"), read_table(spark, folder, "recordings"),
                                run_folder(spark, "csv-scan"))
     return spark.read.parquet(paths["samples"])
@@ -67,12 +84,19 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct uploaded samples with the device time parsed, written as the
     clean sample table (with quarantine and orphan reports) and read back."""
-    from .session import run_folder
-    from .sources.samples import ingest_job
     paths = ingest_job(_samples(spark, folder), read_table(spark, folder, "recordings"), run_folder(spark, "ingest"))
     return spark.read.parquet(paths["clean"])
 
 
+def ingest_clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean sample table after a first run and a rerun, with the stored file
+    of each row: shows its order, and that a rerun replaces it."""
+    path = f"{run_folder(spark, 'clean-table')}/clean"
+    for _ in range(2):
+        write_clean_samples(ingest(_samples(spark, folder)), path)
+    return read_with_part(spark, path)
+
+
 def parse_sample_time(spark: SparkSession, folder: str) -> DataFrame:
     """Wall-clock time of each distinct sample (null when the text is not a valid time)."""
     d = with_time(distinct_samples(_samples(spark, folder), ["time_text"]))
@@ -86,7 +110,6 @@ def sample_svm(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-recording data quality of the uploaded samples, written as a table and read back."""
-    from .session import run_folder
     report = quality.sample_quality(_samples(spark, folder), read_table(spark, folder, "recordings"))
     return quality.write_sample_quality(report, run_folder(spark, "quality"))
 
@@ -100,7 +123,7 @@ def filter_dropout_onset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raw_epochs(spark: SparkSession, folder: str, binsize: str, fill: bool = True) -> DataFrame:
-    return epoch_means(timed_samples(_samples(spark, folder)), binsize, fill=fill).select(*EPOCH_COLUMNS)
+    return preprocess_samples(_samples(spark, folder), binsize=binsize, apply_filter=False, fill=fill).select(*EPOCH_COLUMNS)
 
 
 def epoch_fixed_7min(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,30 +247,37 @@ def activity_series(spark: SparkSession, folder: str) -> DataFrame:
 def preprocess_by_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Epochs of each table-delivered manifest recording under its own profile,
     written (with the rejected recordings) and read back."""
-    from .plans.by_profile import by_profile_job
-    from .session import run_folder
     status = manifest_plan.check_manifest(
-        read_table(spark, folder, "recordings"), read_table(spark, folder, "settings"),
-        _samples(spark, folder), read_table(spark, folder, "raw_lines"),
-    )
+        read_table(spark, folder, "recordings"), read_table(spark, folder, "settings"), _samples(spark, folder), None)
     return by_profile_job(sample_rows(_samples(spark, folder)), status, run_folder(spark, "by-profile"))
 
 
+def compare_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity of every table-delivered recording under every profile that suits it."""
+    return compare.compare_profiles(sample_rows(_samples(spark, folder)), read_table(spark, folder, "recordings"),
+                                    read_table(spark, folder, "settings"), run_folder(spark, "profiles"))
+
+
+def filter_band_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The band that the filter really passes, by each device's measured sample rate."""
+    recordings, lines = read_table(spark, folder, "recordings"), read_table(spark, folder, "raw_lines")
+    status = manifest_plan.check_manifest(recordings, read_table(spark, folder, "settings"), _samples(spark, folder), lines)
+    columns = ["recording_id", "source_kind", "sample_idx", "t_us"]
+    rows = sample_rows(_samples(spark, folder)).withColumn("source_kind", F.lit("table")).select(*columns).unionByName(
+        csv_samples(lines, recordings).withColumn("source_kind", F.lit("csv")).select(*columns))
+    return quality.band_check(status, quality.device_rate(rows, keys=["recording_id", "source_kind"]))
+
+
 def preprocess_files(spark: SparkSession, folder: str) -> DataFrame:
     """Epoch CSV per manifest CSV recording, written and read back."""
-    from .plans.files import preprocess_files_job
-    from .session import run_folder
-    from .sources.epoch_csv import read_epoch_csv
     out = run_folder(spark, "epoch-files")
     preprocess_files_job(read_table(spark, folder, "recordings"), read_table(spark, folder, "settings"),
-                         read_table(spark, folder, "raw_lines"), _samples(spark, folder), out)
+                         read_table(spark, folder, "raw_lines"), out)
     return read_epoch_csv(spark, out)
 
 
 def export_epochs_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Default epochs written as one CSV per recording and read back."""
-    from .session import run_folder
-    from .sources.epoch_csv import read_epoch_csv, write_epoch_csv
     out = run_folder(spark, "epoch-export")
     write_epoch_csv(preprocess_samples(_samples(spark, folder)), out)
     return read_epoch_csv(spark, out)
@@ -256,9 +286,6 @@ def export_epochs_csv(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_epochs_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Default epochs kept current batch by batch (one per received hour), each
     batch re-filtering only the blocks it touches; the final stored table."""
-    from .plans.block_incremental import upsert_by_block
-    from .plans.incremental import read_table_rows
-    from .session import run_folder
     table = run_folder(spark, "epochs-upsert")
     upsert_by_block(spark, _samples(spark, folder), table)
     return read_table_rows(spark, table).select(*EPOCH_COLUMNS)
@@ -275,11 +302,14 @@ def subject_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """
     subjects = read_table(spark, folder, "recordings").select(
         "recording_id", F.upper(F.btrim(F.col("subject_code"))).alias("subject_code"))
-    s = timed_samples(_samples(spark, folder)).where(F.col("t_us").isNotNull()).join(subjects, "recording_id")
-    day = F.to_date(F.col("Time"))
-    return s.groupBy("subject_code", day.alias("date")).agg(
-        *[F.avg(F.nanvl(F.col(c), F.lit(None).cast("double"))).alias(c) for c in ("Ax", "Ay", "Az", "SVM")],
-        F.count(F.lit(1)).alias("samples"),
-        F.countDistinct("recording_id").alias("recordings"),
-        (F.count(F.when(F.col("SVM").isNull(), 1)) / F.count(F.lit(1))).alias("missing_share"),
+    s = timed_samples(_samples(spark, folder))
+    values = {c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in ("Ax", "Ay", "Az", "SVM")}
+    # Days of a recording first, so that only these few rows meet the manifest.
+    days = s.groupBy("recording_id", F.to_date(F.col("Time")).alias("date")).agg(
+        F.count(F.lit(1)).alias("samples"), F.count(F.when(F.col("SVM").isNull(), 1)).alias("_missing"),
+        *[F.sum(v).alias(f"_sum_{c}") for c, v in values.items()], *[F.count(v).alias(f"_n_{c}") for c, v in values.items()])
+    return days.where(F.col("date").isNotNull()).join(subjects, "recording_id").groupBy("subject_code", "date").agg(
+        *[F.nullif(F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_n_{c}")), F.lit(float("nan"))).alias(c) for c in values],
+        F.sum("samples").alias("samples"), F.count(F.lit(1)).alias("recordings"),
+        (F.sum("_missing") / F.sum("samples")).alias("missing_share"),
     )

@@ -20,18 +20,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-SEGMENT = 64  # samples that one step of matrix products covers
-
+from ..functions.settings import band_problem
 
-def check_band(low: float, high: float, sample_rate: float) -> None:
-    """Raise ``ValueError`` unless ``0 < low < high < sample_rate / 2``, all finite."""
-    for name, v in (("sample_rate", sample_rate), ("low_cutoff", low), ("high_cutoff", high)):
-        if v is None or not math.isfinite(v) or v <= 0:
-            raise ValueError(f"{name} must be positive and finite.")
-    if low >= high:
-        raise ValueError("low_cutoff must be smaller than high_cutoff.")
-    if high >= sample_rate / 2:
-        raise ValueError(f"high_cutoff must be smaller than the Nyquist frequency ({sample_rate / 2} Hz).")
+SEGMENT = 64  # samples that one step of matrix products covers
 
 
 @dataclass(frozen=True)
@@ -60,7 +51,9 @@ class BandpassDesign:
 
 def butter_bandpass_sos(low: float, high: float, sample_rate: float, order: int = 4) -> np.ndarray:
     """Second-order sections of the order-``order`` digital Butterworth band-pass."""
-    check_band(low, high, sample_rate)
+    problem = band_problem(low, high, sample_rate)
+    if problem:
+        raise ValueError(f"no filter for {low} to {high} Hz at {sample_rate} Hz: {problem}")
     if order < 1:
         raise ValueError("order must be at least 1.")
     n = int(order)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.magnitude import is_finite
+from ..functions.timeparse import MICROS_PER_SECOND
 from ..sources.samples import distinct_samples, with_time
 from .epochs import occupied_bins, with_label
+from .ordering import BLOCK, join_by_block, order_block
 
 AXES = ("ax", "ay", "az")
 
@@ -59,10 +61,10 @@ def dropout_onset(samples: DataFrame, axes=AXES) -> DataFrame:
     """Per recording and axis with a null, NaN or infinite value: the first such
     ``sample_idx`` and how many distinct samples lie at or after it (the
     samples whose band-passed value is lost)."""
-    d = distinct_samples(samples, list(axes))
-    onsets = d.groupBy("recording_id").agg(
+    onsets = samples.groupBy("recording_id").agg(
         *[F.min(F.when(~is_finite(a), F.col("sample_idx"))).alias(f"_on_{a}") for a in axes])
-    counted = d.join(onsets, "recording_id").groupBy("recording_id").agg(
+    lost = onsets.where(F.coalesce(*[f"_on_{a}" for a in axes]).isNotNull())
+    counted = join_by_block(distinct_samples(samples, ["sample_idx"]), lost, ["recording_id"]).groupBy("recording_id").agg(
         *[F.first(f"_on_{a}").alias(f"_on_{a}") for a in axes],
         *[F.count(F.when(F.col("sample_idx") >= F.col(f"_on_{a}"), 1)).alias(f"_lost_{a}") for a in axes],
     )
@@ -95,3 +97,38 @@ def epoch_gaps(rows: DataFrame, binsize: str = "3T", *, keys=("recording_id",),
     gaps = with_label(gaps, "_gs", "_origin", rule, out="gap_start")
     gaps = with_label(gaps, "_ge", "_origin", rule, out="gap_end")
     return gaps.select(*keys, "gap_start", "gap_end", "empty_bins")
+
+
+def device_rate(rows: DataFrame, *, keys=("recording_id",), position: str = "sample_idx", time_us: str = "t_us") -> DataFrame:
+    """The rate at which each recording's device really sampled: the keys,
+    ``steps`` and ``device_rate`` in Hz.
+
+    A step leads from one sample to the next position and takes up to a second;
+    pauses, lost samples and clock jumps are no steps.  Steps are counted per
+    block of positions.  A block's first sample is also given to the block
+    before, which ends with the step to it.  Copies of a sample do no harm.
+    """
+    keys = list(keys)
+    block, at = order_block(position), F.col(position)
+    rows = rows.where(F.col(time_us).isNotNull()).select(*keys, at, time_us, F.explode(
+        F.when(at == block * BLOCK, F.array(block - 1, block)).otherwise(F.array(block))).alias("_block"))
+    order = Window.partitionBy(*keys, "_block").orderBy(position)
+    rise = F.lead(time_us).over(order) - F.col(time_us)
+    rises = rows.select(*keys, F.when(F.lead(position).over(order) == at + 1, rise).alias("_rise"))
+    return rises.where(F.col("_rise").between(1, MICROS_PER_SECOND)).groupBy(*keys).agg(
+        F.count("_rise").alias("steps"), (F.count("_rise") * MICROS_PER_SECOND / F.sum("_rise")).alias("device_rate"))
+
+
+def band_check(status: DataFrame, rates: DataFrame) -> DataFrame:
+    """The frequency band that the filter really passes for each recording that can
+    run with the filter on.
+
+    ``status`` is the checked manifest, ``rates`` the :func:`device_rate` per
+    ``recording_id`` and ``source_kind``.  The filter knows its cutoffs only
+    relative to the rate it assumes, so they move with the device's real rate.
+    """
+    runs = status.where((F.col("status") == "ok") & F.col("apply_filter"))
+    off = F.col("device_rate") / F.col("sample_rate")
+    return runs.join(rates, ["recording_id", "source_kind"], "left").select(
+        "recording_id", F.col("sample_rate").alias("assumed_rate"), F.coalesce("steps", F.lit(0)).alias("steps"), "device_rate",
+        (F.col("low_cutoff") * off).alias("real_low"), (F.col("high_cutoff") * off).alias("real_high"))

@@ -8,7 +8,7 @@ share of all rows is spread evenly over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.magnitude import svm
@@ -74,20 +74,30 @@ def orphan_recordings(samples: DataFrame, recordings: DataFrame) -> DataFrame:
     return counts.join(recordings.select("recording_id"), "recording_id", "left_anti")
 
 
-def write_clean_samples(clean: DataFrame, path: str, files_hint: int | None = None) -> None:
+def write_clean_samples(clean: DataFrame, path: str) -> None:
     """Write the clean table laid out by recording and sample order.
 
     Range partitioning on ``(recording_id, sample_idx)`` keeps each
     recording's rows together and sorted, and splits a very long recording
-    over several files instead of one.  Overwrite makes a rerun replace the
-    table rather than add to it.
+    over several files instead of one.  Adaptive execution joins small
+    neighbouring ranges, so the number of files follows the data.  Overwrite
+    makes a rerun replace the table rather than add to it.
     """
-    n = files_hint or clean.sparkSession.sparkContext.defaultParallelism
-    (clean.repartitionByRange(n, "recording_id", "sample_idx")
+    (clean.repartitionByRange("recording_id", "sample_idx")
      .sortWithinPartitions("recording_id", "sample_idx")
      .write.mode("overwrite").parquet(path))
 
 
+def read_with_part(spark: SparkSession, path: str) -> DataFrame:
+    """The stored clean table with ``part``, the number of the file that holds each
+    row: 0, 1, ... in the order of the files' first samples."""
+    stored = spark.read.parquet(path).withColumn("_file", F.col("_metadata.file_name"))
+    firsts = stored.groupBy("_file").agg(F.min(F.struct(*SAMPLE_KEY)).alias("_first"))
+    # The only window over everything: one row per file.
+    parts = firsts.select("_file", (F.row_number().over(Window.orderBy("_first")) - 1).cast("bigint").alias("part"))
+    return stored.join(parts, "_file").drop("_file")
+
+
 def ingest_job(samples: DataFrame, recordings: DataFrame, out: str) -> dict[str, str]:
     """Write the clean sample table, the quarantine of bad time texts and the
     list of recordings missing from the manifest under ``out``."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from actibin.functions.binsize import binsize_problem, parse_binsize
 from actibin.functions.magnitude import svm
 from actibin.functions.timeparse import parse_time, wall_micros_from_text
-from actibin.plans.preprocess import PreprocessSettings
+from actibin.functions.settings import settings_problem
 
 
 TIME_CASES = [
@@ -94,15 +94,14 @@ def test_bad_binsizes(binsize, problem):
     assert binsize_problem(binsize) == problem
 
 
-@pytest.mark.parametrize("kwargs", [
-    dict(binsize=""), dict(sample_rate=0.0), dict(low_cutoff=0.0), dict(high_cutoff=-1.0),
-    dict(low_cutoff=20.0, high_cutoff=20.0), dict(high_cutoff=50.0), dict(binsize="abc"),
-    dict(binsize="5"), dict(binsize="0s"), dict(low_cutoff=math.nan),
+@pytest.mark.parametrize("settings, problem", [
+    (("3T", True, 100.0, 0.5, 20.0), None), (("", True, 100.0, 0.5, 20.0), "missing_binsize"),
+    (("abc", True, 100.0, 0.5, 20.0), "bad_binsize"), (("5", False, 100.0, 0.5, 20.0), "bad_binsize"),
+    (("0s", True, 100.0, 0.5, 20.0), "bad_binsize"), (("3T", None, 100.0, 0.5, 20.0), "missing_filter_flag"),
+    (("3T", True, 0.0, 0.5, 20.0), "bad_rate"), (("3T", False, math.inf, 0.5, 20.0), "bad_rate"),
+    (("3T", True, 100.0, 0.0, 20.0), "bad_cutoff"), (("3T", True, 100.0, 0.5, -1.0), "bad_cutoff"),
+    (("3T", True, 100.0, math.nan, 20.0), "bad_cutoff"), (("3T", True, 100.0, 20.0, 20.0), "cutoff_order"),
+    (("3T", True, 100.0, 0.5, 50.0), "above_nyquist"), (("3T", False, 100.0, 0.5, 50.0), None),
 ])
-def test_invalid_settings_raise(kwargs):
-    with pytest.raises(ValueError):
-        PreprocessSettings(**kwargs).validate()
-
-
-def test_cutoffs_checked_only_with_filter():
-    PreprocessSettings(apply_filter=False, high_cutoff=50.0).validate()
+def test_settings_problems(settings, problem):
+    assert settings_problem(*settings) == problem

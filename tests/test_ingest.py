@@ -6,7 +6,9 @@ import datetime as dt
 import os
 import tempfile
 
+from actibin import jobs
 from actibin.sources.samples import ingest_job
+from frames import to_pandas
 
 SCHEMA = ("recording_id bigint, sample_idx bigint, time_text string, ax double, ay double, az double, "
           "received_at timestamp")
@@ -32,3 +34,15 @@ def test_ingest_job(spark):
     assert [(r.recording_id, r.sample_idx) for r in quarantined] == [(1, 1)]
     orphans = spark.read.parquet(paths["orphans"]).collect()
     assert [(r.recording_id, r.rows) for r in orphans] == [(7, 1)]
+
+
+def test_clean_table_is_stored_in_order(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files even for a small table
+    try:
+        got = jobs.ingest_clean_table(spark, sf001).select("recording_id", "sample_idx", "part").toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = to_pandas(spark.read.parquet(f"{sf001}/samples.parquet").select("recording_id", "sample_idx").distinct())
+    assert len(got) == len(want) and not got.duplicated(["recording_id", "sample_idx"]).any()
+    parts = got.sort_values(["recording_id", "sample_idx"]).part
+    assert parts.is_monotonic_increasing and parts.max() > 0 and set(parts) == set(range(parts.max() + 1))
