@@ -2,7 +2,8 @@
 
 Every page becomes one record.  Of pages with the same payload the one with the
 smallest id is stored as a response; the others become revisit records that
-refer to it and hold no payload.  Reading the files back gives one run of
+refer to it and hold no payload.  Each record is compressed on its own, so that it
+can be fetched by its offset and length alone.  Reading the files back gives one run of
 captures per file, sorted by URL key and time.  The runs are merged with a tree of
 losers within ranges of the key, so the captures come out in global order and no
 task sees more than its range.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -23,7 +25,8 @@ from ..session import run_folder
 from ..shipping import ship_package
 from .common import cut, read_table
 
-FILE_BYTES = 64 << 20
+FILE_BYTES = 64 << 20  # before compression
+MEMBER_BYTES = (16 << 20) - 1
 REVISIT_FROM_BYTES = 0
 _END = "\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -41,12 +44,32 @@ def base32_sha1(text: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member, without its last byte.
+
+    A member ends with the length of its content in four bytes, the lowest
+    first.  Below 16 MB the last one is zero, and the text writer adds it as the
+    end of the row.  Longer records take several members.
+    """
+    for batch in batches:
+        records = []
+        for value in batch.column(0):
+            text = value.as_buffer()
+            members = []
+            for at in range(0, len(text), MEMBER_BYTES):
+                gzip = zlib.compressobj(4, wbits=31)
+                members += [gzip.compress(text[at : at + MEMBER_BYTES]), gzip.flush()]
+            records.append(b"".join(members)[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["value"])
+
+
 def write_archive(pages: DataFrame, path: str, captured_at: Column, revisit_from: int = REVISIT_FROM_BYTES) -> None:
     """Write ``pages`` (page_id, url, html) as WARC files of about FILE_BYTES.
 
     Null html is an empty payload.  Payloads below ``revisit_from`` bytes are
     always stored.  A repeated row gives a repeated record.
     """
+    ship_package(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), base32_sha1(html).alias("digest"))
     firsts = rows.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies"))
@@ -73,10 +96,12 @@ def write_archive(pages: DataFrame, path: str, captured_at: Column, revisit_from
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")),
     ]
     records = rows.join(firsts, "digest").withColumn("block", block)
-    # A record ends with two line ends, which the text writer puts after each row.
+    text = F.concat(F.concat_ws(_END, *lines), F.lit(2 * _END), F.col("block"), F.lit(2 * _END))
     (
-        records.select(F.concat(F.concat_ws(_END, *lines), F.lit(2 * _END), F.col("block")).alias("value"))
-        .write.option("lineSep", 2 * _END)
+        records.select(text.cast("binary").alias("value"))
+        .mapInArrow(_compress, "value binary")
+        .select(F.col("value").cast("string"))  # the same bytes, for the text writer
+        .write.option("lineSep", "\0")
         .option("maxRecordsPerFile", per_file)
         .text(path)
     )
@@ -98,16 +123,31 @@ def _page_id(urn: str | None) -> int | None:
     return int(number) if number.lstrip("-").isdigit() else None
 
 
+def _members(content: bytes) -> Iterator[tuple[bytes, int]]:
+    """The content of each gzip member of a file, and where the member ends."""
+    view, at = memoryview(content), 0
+    while at < len(view):
+        gzip, parts = zlib.decompressobj(wbits=31), []
+        while not gzip.eof:
+            if at >= len(view):
+                raise ValueError("the archive file is cut short")
+            parts.append(gzip.decompress(view[at : at + (1 << 14)]))
+            at += min(1 << 14, len(view) - at)
+        at -= len(gzip.unused_data)
+        yield b"".join(parts), at
+
+
 def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes, int, int]]:
-    """Headers, block, offset and length of each record of a WARC file."""
-    at = 0
-    while at < len(content):
-        head = content.index(b"\r\n\r\n", at)
-        fields = content[at:head].decode().split(_END)[1:]
-        headers = dict(f.split(": ", 1) for f in fields)
-        end = head + 4 + int(headers["Content-Length"])
-        yield headers, content[head + 4 : end], at, end - at
-        at = end + 4
+    """Headers, block, offset and length of each record of a compressed WARC file."""
+    record, start = b"", 0
+    for part, end in _members(content):
+        record += part
+        head = record.index(b"\r\n\r\n")
+        headers = dict(f.split(": ", 1) for f in record[:head].decode().split(_END)[1:])
+        size = int(headers["Content-Length"])
+        if len(record) == head + 4 + size + 4:  # else the record goes on in the next member
+            yield headers, record[head + 4 : head + 4 + size], start, end - start
+            record, start = b"", end
 
 
 def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

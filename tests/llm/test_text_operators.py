@@ -4,10 +4,12 @@ made-up tables with nulls, empty texts, repeated rows and clashing columns."""
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import re
 import zlib
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -198,7 +200,7 @@ def test_packing_finds_perfect_fillings():
 def test_archive_round_trip(spark, tmp_path):
     # Made-up pages; one payload holds what separates records.
     pages = [(5, "http://b.org/x?b=2&a=1", "<p>ä</p>"), (2, "http://www.a.org/", "<p>ä</p>"), (7, None, None), (8, "::[", "")]
-    pages += [(9, "http://a.org/ y", "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\ny")]
+    pages += [(9, "http://a.org/ y", "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\ny"), (10, "http://a.org/z", "long " * (7 << 20))]
     from pyspark.sql import functions as F
 
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
@@ -210,6 +212,10 @@ def test_archive_round_trip(spark, tmp_path):
         b = body[r.page_id]
         assert (r.payload_bytes, r.payload_digest) == (len(b), base64.b32encode(hashlib.sha1(b).digest()).decode())
         assert (r.record_type, r.refers_to) == (("response", None) if first[b] == r.page_id else ("revisit", first[b]))
+        with open(urlsplit(r.file).path, "rb") as f:  # any gzip reader can fetch one record
+            f.seek(r.offset)
+            record = gzip.decompress(f.read(r.length))
+        assert record.startswith(b"WARC/1.1\r\n") and record.endswith((b if r.record_type == "response" else b"") + b"\r\n" * 2)
     keys = [(r.url_key, r.timestamp, r.page_id) for r in got]
     assert len(got) == len(pages) and keys == sorted(keys)
 
