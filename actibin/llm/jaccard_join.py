@@ -10,9 +10,9 @@ larger ones are split two steps further and, as their sets may all be alike, als
 compared in blocks dealt at random.  ``RUNS`` independent runs together find a pair
 of similarity 0.8 with a chance of 0.998, and closer pairs more surely.
 
-Equal sets are one class from the start, and a block yields links that connect what is
-alike in it rather than all pairs, so a group of copies costs no more than its
-size.  Every link is confirmed on the full sets.
+Equal sets are one class from the start.  Within a block, every pair of sets that may
+be similar is compared in full, and only then are the links thinned to those that
+connect what is similar.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ RUNS = 10
 TOKENS = 128
 STEPS = 2
 BLOCK = 300
-SURE, POSSIBLE = 0.9, 0.7  # estimates for links taken first, and for those worth confirming
+POSSIBLE = 0.6  # estimate from which full sets are compared; similar ones fall below it in 1 of 10 million cases
 MOST_BROADCAST = 1_000_000
 
 _WORD = re.compile(r"\w+")
@@ -75,7 +75,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [shingles(t.as_py()) for t in batch.column(1)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([f.view("i4") for f in found], pa.list_(pa.int32()))], ["doc_id", "shingles"]
+            [batch.column(0), pa.array([f.tobytes() for f in found], pa.binary())], ["text_id", "shingles"]
         )
 
 
@@ -110,44 +110,58 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(path.view("i8")), part.column(1).take(pa.array(row))], ["path", "text_id"])
 
 
-def links_in_block(tokens: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs that connect what looks alike among sets (rows of tokens).
+def similar_pairs(sets: list[np.ndarray], side: np.ndarray) -> np.ndarray:
+    """Which of the sets are similar, as a symmetric matrix.
 
-    Surely similar sets are joined to a tree.  Each set that may be similar to one
-    of another tree adds the likeliest such pair.
+    Sets of side 0 are compared with each other, those of side 1 only with side 2.
     """
-    n = len(tokens)
-    alike = np.stack([(tokens == t).mean(axis=1) for t in tokens])
-    tree, links = np.arange(n), []
-    for k in range(n):
-        near = np.flatnonzero((alike[k] >= SURE) & (tree != tree[k]))
-        while len(near):
-            links.append((k, int(near[0])))
-            tree[tree == tree[near[0]]] = tree[k]
-            near = near[tree[near] != tree[k]]
-    apart = np.where(tree[:, None] != tree, alike, 0)
-    best = apart.argmax(axis=1)
-    return links + [(k, int(b)) for k, b in enumerate(best) if apart[k, b] >= POSSIBLE]
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of each block from rows (block, text_id, tokens) in order of block."""
-    rest: pa.Table | None = None
-
-    def links(table: pa.Table) -> pa.RecordBatch:
-        block, ids = table["block"].to_numpy(), table["text_id"].to_numpy()
-        tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), "u2").reshape(-1, TOKENS)
-        starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(block) else []
-        found = set()
-        for a, b in zip(starts, [*starts[1:], len(block)], strict=True):
-            if b - a == 2:
-                pairs = [(0, 1)] if (tokens[a] == tokens[a + 1]).mean() >= POSSIBLE else []
-            else:
-                pairs = links_in_block(tokens[a:b]) if b - a > 1 else []
-            found.update((min(ids[a + i], ids[a + j]), max(ids[a + i], ids[a + j])) for i, j in pairs)
-        one, other = zip(*found, strict=True) if found else ([], [])
-        return pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(other, pa.int64())], ["one", "other"])
+    one, other = np.flatnonzero(side < 2), np.flatnonzero(side != 1)
+    sizes = np.array([len(s) for s in sets])
+    values, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, row = values[order], row[order]
+    first = np.append(True, values[1:] != values[:-1])
+    column = np.cumsum(first) - 1
+    common = np.bincount(column)[column] > 1
+    row, column = row[common], np.cumsum(first[common]) - 1
+    shared = np.zeros((len(one), len(other)), "f4")
+    for at in range(0, column[-1] + 1 if len(column) else 0, 4096):
+        here = slice(*np.searchsorted(column, [at, at + 4096]))
+        present = np.zeros((len(sets), min(4096, column[-1] + 1 - at)), "f4")
+        present[row[here], column[here] - at] = 1
+        shared += present[one] @ present[other].T
+    similar = np.zeros((len(sets), len(sets)), bool)
+    shared = shared.astype("f8")
+    similar[np.ix_(one, other)] = shared >= SIMILARITY * (sizes[one][:, None] + sizes[other] - shared)
+    np.fill_diagonal(similar, False)
+    return similar | similar.T
+
+
+def spanning_links(similar: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of a symmetric matrix that connect all that its pairs connect."""
+    links, seen = [], np.zeros(len(similar), bool)
+    for start in range(len(similar)):
+        ahead = [] if seen[start] else [start]
+        seen[start] = True
+        while ahead:
+            k = ahead.pop()
+            near = np.flatnonzero(similar[k] & ~seen).tolist()
+            seen[near] = True
+            links += [(k, j) for j in near]
+            ahead += near
+    return links
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[slice]]]:
+    """Rows in order of block as tables that end with a block, and where each
+    block of two rows or more lies in them."""
+
+    def spans(table: pa.Table) -> list[slice]:
+        block = table["block"].to_numpy()
+        starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])).tolist()
+        return [slice(a, b) for a, b in zip(starts, [*starts[1:], len(block)], strict=True) if b - a > 1]
 
+    rest: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = pa.concat_tables([rest, table]) if rest else table
@@ -156,13 +170,52 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = table["block"].to_numpy()
         whole = int(np.searchsorted(last, last[-1]))  # the last block may go on in the next batch
         rest = table.slice(whole)
-        yield links(table.slice(0, whole))
+        if whole:
+            yield table.slice(0, whole), spans(table.slice(0, whole))
     if rest:
-        yield links(rest)
+        yield rest, spans(rest)
+
+
+def _resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows (block, side, text_id, tokens) that may be similar to another of their block."""
+    for table, spans in _whole_blocks(batches):
+        tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), "u2").reshape(-1, TOKENS)
+        side, keep = table["side"].to_numpy(), np.zeros(len(tokens), bool)
+        for span in spans:
+            here, sides, kept = tokens[span], side[span], keep[span]
+            one, other = np.flatnonzero(sides < 2), np.flatnonzero(sides != 1)
+            for k in one:
+                near = other[(here[other] == here[k]).sum(axis=1) >= POSSIBLE * TOKENS]
+                near = near[near != k]
+                kept[near] = True
+                kept[k] |= len(near) > 0
+        yield from table.select(["block", "side", "text_id"]).filter(pa.array(keep)).combine_chunks().to_batches()
+
+
+def _block_sets(table: pa.Table, span: slice) -> list[np.ndarray]:
+    return [np.frombuffer(s.as_py(), "u4") for s in table["shingles"][span]]
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the similar sets of each block (block, side, text_id, shingles)."""
+    for table, spans in _whole_blocks(batches):
+        ids, side, found = table["text_id"].to_numpy(), table["side"].to_numpy(), set()
+        for span in spans:
+            own = ids[span].tolist()
+            links = spanning_links(similar_pairs(_block_sets(table, span), side[span]))
+            found.update((min(own[i], own[j]), max(own[i], own[j])) for i, j in links)
+        one, other = zip(*found, strict=True) if found else ([], [])
+        yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(other, pa.int64())], ["one", "other"])
+
+
+def _in_blocks(blocks: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """``blocks`` with a column of ``texts``, each block whole in one task."""
+    rows = blocks.join(texts, "text_id").select("block", "side", "text_id", column)
+    return rows.repartition("block").sortWithinPartitions("block", "text_id")
 
 
-def _likely_links(texts: DataFrame) -> DataFrame:
-    """Pairs of ``texts`` (text_id, tokens) that meet and look alike: one, other."""
+def _meeting(texts: DataFrame) -> DataFrame:
+    """Blocks (block, side, text_id) of ``texts`` (text_id, tokens) that meet on a path."""
     seeds = F.transform(F.sequence(F.lit(1), F.lit(RUNS)), lambda r: F.xxhash64(r))
     paths = texts.select(F.explode(seeds).alias("path"), "text_id", "tokens")
     blocks = None
@@ -170,30 +223,26 @@ def _likely_links(texts: DataFrame) -> DataFrame:
         paths = cut(paths.mapInArrow(_split, "path long, text_id long"))
         met = paths.join(paths.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "path")
         part = F.pmod(F.xxhash64("path", "text_id"), F.ceil(F.col("size") / BLOCK))
-        dealt = met.select(F.xxhash64("path", part).alias("block"), "text_id")
+        dealt = met.select(F.xxhash64("path", part).alias("block"), F.lit(0).alias("side"), "text_id")
         blocks = blocks.union(dealt) if deeper else dealt
         paths = met.where(F.col("size") > BLOCK).join(texts, "text_id").select("path", "text_id", "tokens")
-    compared = blocks.distinct().join(texts, "text_id").select("block", "text_id", "tokens")
-    return compared.repartition("block").sortWithinPartitions("block", "text_id").mapInArrow(_compare, "one long, other long").distinct()
+    return blocks.distinct()
 
 
-def _confirmed(docs: DataFrame, links: DataFrame) -> DataFrame:
-    """The links whose full shingle sets are similar enough."""
-    needed = links.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct()
-    needed = cut(needed)
+def _full_sets(docs: DataFrame, text_ids: DataFrame) -> DataFrame:
+    """The shingle sets of some texts: text_id, shingles."""
+    needed = cut(text_ids.select(F.col("text_id").alias("doc_id")).distinct())
     if needed.count() <= MOST_BROADCAST:  # rows of an id
         needed = F.broadcast(needed)
-    sets = docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<int>")
-    sets = cut(sets.dropDuplicates(["doc_id"]))
-    one = sets.select(F.col("doc_id").alias("one"), F.col("shingles").alias("of_one"))
-    other = sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("of_other"))
-    shared = F.size(F.array_intersect("of_one", "of_other"))
-    return (
-        links.join(one, "one")
-        .join(other, "other")
-        .where(shared >= SIMILARITY * (F.size("of_one") + F.size("of_other") - shared))
-        .select("one", "other")
-    )
+    sets = docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets, "text_id long, shingles binary")
+    return cut(sets.dropDuplicates(["text_id"]))
+
+
+def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (one, other) that connect all similar ``texts`` (text_id, tokens)."""
+    likely = cut(_in_blocks(_meeting(texts), texts, "tokens").mapInArrow(_resembling, "block long, side int, text_id long"))
+    sets = _full_sets(docs, likely)
+    return cut(_in_blocks(likely, sets, "shingles").mapInArrow(_linked, "one long, other long").distinct())
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -232,7 +281,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         .groupBy("identity")
         .agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("n_equal"), F.max("tokens").alias("tokens"))
     )
-    links = cut(_confirmed(docs, cut(_likely_links(equal.where("text_id is not null").select("text_id", "tokens")))))
+    links = _links(docs, equal.where("text_id is not null").select("text_id", "tokens"))
     degree = links.select(F.explode(F.array("one", "other")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("n_links"))
     classes = components(links).select(F.col("id").alias("text_id"), "class_id")
     texts = equal.drop("tokens").join(degree, "text_id", "left").join(classes, "text_id", "left")

@@ -145,6 +145,26 @@ def test_similar_texts_equal_comparing_all_pairs(docs, nothing, monkeypatch):
     assert jaccard_join.similar_texts(nothing).count() == 0
 
 
+def edited(words: list[str], places: range, name: str) -> list[str]:
+    """``words`` with a new word at each place."""
+    return [f"{name}{k}" if k in places else w for k, w in enumerate(words)]
+
+
+def test_texts_with_closer_versions_stay_linked(spark, monkeypatch):
+    monkeypatch.setenv("PYTHONHASHSEED", "0")  # hashes are only compared within this process
+    texts = []
+    for family in range(12):
+        one = prose(100 + family, 1000).split()
+        other = edited(one, range(0, 100, 5), "far")
+        for base in (one, other):  # 0.82 to each other; versions of either are 0.87 to their base
+            start = 200 if base is one else 600
+            versions = [edited(base, range(start + 75 * k, start + 75 * k + 70, 5), f"v{k}x") for k in range(5)]
+            texts += [" ".join(t) for t in (base, *versions)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = jaccard_join.similar_texts(docs).collect()
+    assert {r.doc_id: r.class_id for r in found} == {k: k - k % 12 for k in range(len(texts))}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(90, 70)], "one long, other long")
     found = dict(rows_of(jaccard_join.components(links)))
