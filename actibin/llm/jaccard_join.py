@@ -5,10 +5,9 @@ similarity of at least 0.8.  Each set is embedded as ``TOKENS`` tokens, of which
 sets share about as large a part as their similarity.  A run splits all sets
 recursively: a set goes on along each of its tokens that the path so far samples,
 1 / 0.8 of them on average, so similar sets keep meeting while others part.  After two
-steps the sets on a path are a bucket.  Small buckets are compared by brute force;
-larger ones are split two steps further and, as their sets may all be alike, also
-compared in blocks dealt at random.  ``RUNS`` independent runs together find a pair
-of similarity 0.8 with a chance of 0.998, and closer pairs more surely.
+steps the sets on a path are compared by brute force, large groups block against
+block.  ``RUNS`` independent runs together find a pair of similarity 0.8 with a chance
+of 0.998, and closer pairs more surely, whatever the size of the group.
 
 Equal sets are one class from the start.  Within a block, every pair of sets that may
 be similar is compared in full, and only then are the links thinned to those that
@@ -214,19 +213,37 @@ def _in_blocks(blocks: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     return rows.repartition("block").sortWithinPartitions("block", "text_id")
 
 
+def _dealt(groups: DataFrame) -> DataFrame:
+    """Blocks (block, side, text_id) in which any two texts of a group (group,
+    text_id) are compared exactly once.
+
+    A group is cut into parts of about BLOCK texts.  Each part is a block, and so are
+    any two parts, which then face each other as sides 1 and 2.
+    """
+    sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"), F.count(F.lit(1)).alias("size"))
+    part = F.pmod(F.xxhash64("text_id", F.lit("part")), "parts")
+    faced = groups.join(sizes.where("size > 1"), "group").select(
+        "group", "text_id", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("facing")
+    )
+    return faced.select(
+        F.xxhash64("group", F.least("part", "facing"), F.greatest("part", "facing")).alias("block"),
+        F.expr("CASE WHEN part = facing THEN 0 WHEN part < facing THEN 1 ELSE 2 END").alias("side"),
+        "text_id",
+    )
+
+
 def _meeting(texts: DataFrame) -> DataFrame:
-    """Blocks (block, side, text_id) of ``texts`` (text_id, tokens) that meet on a path."""
+    """Groups (group, text_id) of ``texts`` (text_id, tokens) that meet on a path.
+
+    Paths with the same first text, in a random order of texts, are one group: where
+    many texts are alike, the runs find nearly the same ones again.
+    """
     seeds = F.transform(F.sequence(F.lit(1), F.lit(RUNS)), lambda r: F.xxhash64(r))
     paths = texts.select(F.explode(seeds).alias("path"), "text_id", "tokens")
-    blocks = None
-    for deeper in (False, True):
-        paths = cut(paths.mapInArrow(_split, "path long, text_id long"))
-        met = paths.join(paths.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "path")
-        part = F.pmod(F.xxhash64("path", "text_id"), F.ceil(F.col("size") / BLOCK))
-        dealt = met.select(F.xxhash64("path", part).alias("block"), F.lit(0).alias("side"), "text_id")
-        blocks = blocks.union(dealt) if deeper else dealt
-        paths = met.where(F.col("size") > BLOCK).join(texts, "text_id").select("path", "text_id", "tokens")
-    return blocks.distinct()
+    paths = cut(paths.mapInArrow(_split, "path long, text_id long"))
+    first = F.min(F.xxhash64("text_id", F.lit("first"))).alias("group")
+    met = paths.groupBy("path").agg(first, F.count(F.lit(1)).alias("size")).where("size > 1")
+    return cut(paths.join(met, "path").select("group", "text_id").distinct())
 
 
 def _full_sets(docs: DataFrame, text_ids: DataFrame) -> DataFrame:
@@ -240,7 +257,7 @@ def _full_sets(docs: DataFrame, text_ids: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (one, other) that connect all similar ``texts`` (text_id, tokens)."""
-    likely = cut(_in_blocks(_meeting(texts), texts, "tokens").mapInArrow(_resembling, "block long, side int, text_id long"))
+    likely = cut(_in_blocks(_dealt(_meeting(texts)), texts, "tokens").mapInArrow(_resembling, "block long, side int, text_id long"))
     sets = _full_sets(docs, likely)
     return cut(_in_blocks(likely, sets, "shingles").mapInArrow(_linked, "one long, other long").distinct())
 

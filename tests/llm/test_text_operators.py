@@ -165,6 +165,18 @@ def test_texts_with_closer_versions_stay_linked(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in found} == {k: k - k % 12 for k in range(len(texts))}
 
 
+def test_pairs_in_a_large_family_of_one_template_are_found(spark, monkeypatch):
+    monkeypatch.setenv("PYTHONHASHSEED", "0")  # hashes are only compared within this process
+    monkeypatch.setattr(jaccard_join, "BLOCK", 10)
+    template, texts = prose(7, 600).split(), []
+    for k in range(200):  # 0.79 to each other, but 0.83 within a pair
+        both = edited(template, range(5, 20, 5), f"both{k}x")
+        texts += [" ".join(edited(both, range(100, 155, 5), f"{name}{k}x")) for name in ("one", "other")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = jaccard_join.similar_texts(docs).collect()
+    assert {r.doc_id: r.class_id for r in found} == {k: k - k % 2 for k in range(len(texts))}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(90, 70)], "one long, other long")
     found = dict(rows_of(jaccard_join.components(links)))
