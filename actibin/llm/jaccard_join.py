@@ -11,7 +11,8 @@ of 0.998, and closer pairs more surely, whatever the size of the group.
 
 Equal sets are one class from the start.  Within a block, every pair of sets that may
 be similar is compared in full, and only then are the links thinned to those that
-connect what is similar.
+connect what is similar.  Within a class, all pairs are then counted where they are
+compared, so no table of pairs is made.
 """
 
 from __future__ import annotations
@@ -207,6 +208,15 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(other, pa.int64())], ["one", "other"])
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many sets of its block each set is similar to."""
+    for table, spans in _whole_blocks(batches):
+        side, found = table["side"].to_numpy(), np.zeros(table.num_rows, "i8")
+        for span in spans:
+            found[span] = similar_pairs(_block_sets(table, span), side[span]).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([table["text_id"].combine_chunks(), pa.array(found)], ["text_id", "n_links"])
+
+
 def _in_blocks(blocks: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     """``blocks`` with a column of ``texts``, each block whole in one task."""
     rows = blocks.join(texts, "text_id").select("block", "side", "text_id", column)
@@ -255,11 +265,12 @@ def _full_sets(docs: DataFrame, text_ids: DataFrame) -> DataFrame:
     return cut(sets.dropDuplicates(["text_id"]))
 
 
-def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (one, other) that connect all similar ``texts`` (text_id, tokens)."""
+def _links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links (one, other) that connect all similar ``texts`` (text_id, tokens), and
+    the shingle sets (text_id, shingles) of those linked."""
     likely = cut(_in_blocks(_dealt(_meeting(texts)), texts, "tokens").mapInArrow(_resembling, "block long, side int, text_id long"))
     sets = _full_sets(docs, likely)
-    return cut(_in_blocks(likely, sets, "shingles").mapInArrow(_linked, "one long, other long").distinct())
+    return cut(_in_blocks(likely, sets, "shingles").mapInArrow(_linked, "one long, other long").distinct()), sets
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -282,14 +293,9 @@ def components(links: DataFrame) -> DataFrame:
         now = cut(smaller.where("id != to").distinct())
 
 
-def similar_texts(docs: DataFrame) -> DataFrame:
-    """Put every document in the class of the texts it is linked to.
-
-    Returns one row per input row: doc_id, class_id (smallest doc_id of the class),
-    n_links (links that the join keeps between its text and different texts) and
-    n_equal (documents with the same shingles, itself included).  A text without
-    words, null included, is a class of its own.
-    """
+def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Rows (doc_id, identity), their different texts (identity, text_id, n_equal), the
+    classes (text_id, class_id) of texts with links, and the shingle sets of these."""
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     rows = cut(docs.mapInArrow(_embedded, "doc_id long, identity binary, tokens binary"))
@@ -298,11 +304,25 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         .groupBy("identity")
         .agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("n_equal"), F.max("tokens").alias("tokens"))
     )
-    links = _links(docs, equal.where("text_id is not null").select("text_id", "tokens"))
-    degree = links.select(F.explode(F.array("one", "other")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("n_links"))
+    links, sets = _links(docs, equal.where("text_id is not null").select("text_id", "tokens"))
     classes = components(links).select(F.col("id").alias("text_id"), "class_id")
-    texts = equal.drop("tokens").join(degree, "text_id", "left").join(classes, "text_id", "left")
-    return rows.drop("tokens").join(texts, "identity", "left").select(
+    return rows.drop("tokens"), equal.drop("tokens"), classes, sets
+
+
+def similar_texts(docs: DataFrame) -> DataFrame:
+    """Put every document in the class of the texts it is linked to.
+
+    Returns one row per input row: doc_id, class_id (smallest doc_id of the class),
+    n_links (different texts that its text is similar to) and n_equal (documents with
+    the same shingles, itself included).  A text without words, null included, is a
+    class of its own.
+    """
+    rows, equal, classes, sets = _classes(docs)
+    blocks = _dealt(classes.select(F.col("class_id").alias("group"), "text_id"))
+    counts = _in_blocks(blocks, sets, "shingles").mapInArrow(_counted, "text_id long, n_links long")
+    counts = counts.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
+    texts = equal.join(classes, "text_id", "left").join(counts, "text_id", "left")
+    return rows.join(texts, "identity", "left").select(
         "doc_id",
         F.coalesce("class_id", "text_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -313,7 +333,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 def drop_similar(docs: DataFrame) -> DataFrame:
     """One document of each class, that with the smallest id; all columns
     unchanged.  Rows without an id stay."""
-    gone = similar_texts(docs).where("doc_id != class_id").select(F.col("doc_id").alias("gone_id")).distinct()
+    rows, equal, classes, _ = _classes(docs)
+    first = equal.join(classes, "text_id", "left").select("identity", F.coalesce("class_id", "text_id").alias("class_id"))
+    gone = rows.join(first, "identity").where("doc_id != class_id").select(F.col("doc_id").alias("gone_id")).distinct()
     return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
 
 

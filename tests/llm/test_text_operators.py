@@ -177,6 +177,18 @@ def test_pairs_in_a_large_family_of_one_template_are_found(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in found} == {k: k - k % 2 for k in range(len(texts))}
 
 
+def test_links_count_every_similar_text(spark, monkeypatch):
+    monkeypatch.setenv("PYTHONHASHSEED", "0")  # hashes are only compared within this process
+    monkeypatch.setattr(jaccard_join, "BLOCK", 7)
+    base = prose(8, 500).split()
+    texts = [" ".join(edited(base, range(30 * (k % 12), 30 * (k % 12) + 5 * (k % 9), 5), f"v{k}x")) for k in range(40)]
+    sets = [frozenset(jaccard_join.shingles(t).tolist()) for t in texts]  # five are the same
+    expected = {i: sum(a != b and len(a & b) >= 0.8 * len(a | b) for b in set(sets)) for i, a in enumerate(sets)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_links for r in jaccard_join.similar_texts(docs).collect()} == expected
+    assert len(set(expected.values())) > 3
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(90, 70)], "one long, other long")
     found = dict(rows_of(jaccard_join.components(links)))
