@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import cut, read_table
-from .license_texts import LICENSE_TEXTS
+from .license_texts import LICENSE_TEXTS, license_texts
 
 # Different spellings of the same words, as (found, common form).
 SPELLINGS = [
@@ -52,9 +52,10 @@ def canonical_digests(text: Column) -> Column:
     )[0]
 
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in licence texts and notices: license, text."""
-    return spark.createDataFrame(LICENSE_TEXTS, "license string, text string")
+def known_licenses(spark: SparkSession, further: DataFrame | None = None) -> DataFrame:
+    """The built-in licence texts and notices, and ``further`` ones: license, text."""
+    known = spark.createDataFrame(license_texts(), "license string, text string")
+    return known if further is None else known.union(further.select("license", "text"))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -94,6 +95,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The licences that each row of ``documents`` is or names in a line."""
-    return scan_licenses(read_table(spark, folder, "documents"), known_licenses(spark))
+def document_licenses(spark: SparkSession, folder: str, further: DataFrame | None = None) -> DataFrame:
+    """The licences that each row of ``documents`` is or names in a line, ``further``
+    known texts (license, text) included."""
+    return scan_licenses(read_table(spark, folder, "documents"), known_licenses(spark, further))

@@ -9,6 +9,7 @@ import hashlib
 import json
 import re
 import zlib
+from pathlib import Path
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -288,6 +289,19 @@ def test_known_licenses_despite_spelling(spark, nothing):
     assert license_scan.scan_licenses(nothing, license_scan.known_licenses(spark)).count() == 0
 
 
+def test_common_licenses_and_further_ones(spark):
+    folder = Path(license_scan.__file__).parent / "licenses"
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"]
+    texts = [(folder / f"{n}.txt").read_text("utf-8").upper().replace("\n", "\r\n  ") for n in names]
+    notices = {"This project is licensed under the Mozilla Public License 2.0.": "MPL-2.0", "Released under GPLv3": "GPL-3.0"}
+    docs = [*texts, *(f"{prose(1, 5)}\n{n}\n{prose(2, 5)}" for n in notices), "Made-up terms, for this test."]
+    further = spark.createDataFrame([("Made-up", "made-up terms for this test")], "license string, text string")
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = license_scan.scan_licenses(docs, license_scan.known_licenses(spark, further)).orderBy("doc_id").collect()
+    assert [r.text_license for r in got] == [*([n] for n in names), [], [], ["Made-up"]]
+    assert [r.line_licenses for r in got[len(names) : -1]] == [[n] for n in notices.values()]
+
+
 @pytest.fixture(scope="module")
 def labelled_docs(spark):
     """Made-up documents in two made-up languages; some insult, some shout."""
