@@ -31,6 +31,12 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_one_task(sample: DataFrame) -> DataFrame:
+    """A small sample in a single task, in an order that depends on its rows only.
+    All tasks still take part in drawing it."""
+    return sample.repartition(1).sortWithinPartitions(F.xxhash64(*sample.columns))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the third of the documents that no model learns from.  A null
     id counts as held out."""

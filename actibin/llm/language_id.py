@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..shipping import ship_package
 from .char_ngrams import document_counts, hashed_ngrams
-from .common import held_out, read_table, share_below
+from .common import held_out, in_one_task, read_table, share_below
 
 ORDERS = (1, 2, 3)
 BITS = 15
@@ -114,7 +114,7 @@ def train(rows: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray, float]:
 
     share = F.create_map(*[F.lit(x) for k, n in size.items() for x in (k, SAMPLE_PER_LANGUAGE / n)])[F.col("lang")]
     sample = rows.where(share_below(F.col("text"), share)).select("lang", "text")
-    weight, temperature = sample.coalesce(1).mapInArrow(fit_all, "weight binary, temperature double").first() or (b"", 1.0)
+    weight, temperature = in_one_task(sample).mapInArrow(fit_all, "weight binary, temperature double").first() or (b"", 1.0)
     weight = np.frombuffer(weight) if weight else np.zeros(((1 << BITS) + 1) * len(languages))
     return languages, weight.reshape(-1, len(languages)), idf, temperature
 

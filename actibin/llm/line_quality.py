@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..shipping import ship_package
-from .common import held_out, labelled, read_table, share_below
+from .common import held_out, in_one_task, labelled, read_table, share_below
 
 SAMPLE_PER_LABEL = 2000
 GOOD_FROM = 0.5
@@ -161,7 +161,7 @@ def train(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array([weight.tolist()]), pa.array([stay.tolist()])], ["weight", "stay"])
 
     sample = rows.where(share_below(F.col("text"), share)).select(F.col("label").cast("int"), "text")
-    fitted = sample.coalesce(1).mapInArrow(fit_all, "weight array<double>, stay array<double>").first()
+    fitted = in_one_task(sample).mapInArrow(fit_all, "weight array<double>, stay array<double>").first()
     return (np.array(fitted[0]), np.array(fitted[1])) if fitted else (np.zeros(3 * _OWN + 1), np.zeros(2))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..shipping import ship_package
 from .char_ngrams import document_counts, hashed_ngrams
-from .common import held_out, labelled, read_table, share_below
+from .common import held_out, in_one_task, labelled, read_table, share_below
 
 ORDERS = (4, 5)
 BITS = 20
@@ -94,7 +94,7 @@ def train(rows: DataFrame) -> tuple[np.ndarray, float]:
             yield pa.RecordBatch.from_arrays([pa.array([weight.tobytes()]), pa.array([intercept])], ["weight", "intercept"])
 
     sample = rows.where(share_below(F.col("text"), share)).select(F.col("label").cast("int"), "text")
-    fitted = sample.mapInArrow(sets, "label int, buckets binary").coalesce(1).mapInArrow(fit, "weight binary, intercept double")
+    fitted = in_one_task(sample.mapInArrow(sets, "label int, buckets binary")).mapInArrow(fit, "weight binary, intercept double")
     weight, intercept = fitted.first() or (bytes(4 << BITS), 0.0)
     # The sample has more of the rarer label than the whole.
     taken = np.log(min(1, SAMPLE_PER_LABEL / some) / min(1, SAMPLE_PER_LABEL / none))

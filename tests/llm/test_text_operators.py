@@ -319,6 +319,27 @@ def labelled_docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int, quality int").repartition(3)
 
 
+@pytest.mark.parametrize("model", ["toxic", "quality", "lang"])
+def test_samples_are_drawn_by_all_tasks(labelled_docs, tmp_path, model):
+    def noted(batches):
+        from pyspark import TaskContext
+
+        task = TaskContext.get()
+        (tmp_path / f"{task.stageId()}-{task.partitionId()}").touch()
+        yield from batches
+
+    rows = labelled_docs.where("text is not null and lang is not null").mapInArrow(noted, labelled_docs.schema)
+    if model == "lang":
+        language_id.train(rows.select("text", "lang"))
+    else:
+        train = toxicity.train if model == "toxic" else line_quality.train
+        train(rows.where(f"{model} is not null").selectExpr("text", f"{model} AS label"))
+    stages = {}
+    for name in tmp_path.iterdir():
+        stages.setdefault(name.name.split("-")[0], []).append(name)
+    assert stages and all(len(tasks) == 3 for tasks in stages.values())
+
+
 @pytest.mark.parametrize("model, label", [(toxicity.score_toxicity, "toxic"), (line_quality.score_quality, "quality")])
 def test_classifiers_on_held_out_rows(labelled_docs, model, label):
     truth = {r.doc_id: r[label] for r in labelled_docs.collect()}
