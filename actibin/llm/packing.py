@@ -65,7 +65,7 @@ class WordIds(dict):
                 self[word] = array("I", ids[start:end]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1] in self:
+        if word[-1:] in (".", ",") and word[:-1].lower().isalpha():  # a sign after letters stands apart
             ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = array("I", self._ids(word)).tobytes()
