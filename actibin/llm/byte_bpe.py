@@ -3,8 +3,8 @@
 A vocabulary is a file of ranks: a line per token, its bytes in base64 and its rank,
 which is also its id.  Texts are cut into words by a split pattern, and each word's
 bytes are merged in the order of the ranks.  Spark does the merging, in higher-order
-functions: every part of a word that is a token is looked up in a literal map of
-ranks, and a fold over those found, lowest rank first, joins its two halves wherever
+functions: the parts of a word that are tokens are looked up in a literal map of
+ranks, and a fold over them, lowest rank first, joins each one's two halves wherever
 they stand side by side.
 
 Each word is merged as seldom as possible.  The ``MOST_WORDS`` commonest words of the
@@ -56,33 +56,37 @@ def halves(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
     return parts[0], parts[1]
 
 
-def _hex(part: bytes) -> str:
-    return part.hex().upper()
+class Speller(dict):
+    """Writes words as :func:`merge_words` takes them: a word's bytes, and all its parts
+    that are tokens, in hexadecimal: ``<20><74><68> 2074 7468``."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__((token, token.hex()) for token in ranks if len(token) > 1)
+        self.longest = max(map(len, ranks))
+
+    def spell(self, word: str) -> str:
+        data = word.encode()
+        size, get = len(data), self.get
+        ends = [range(a + 2, min(size, a + self.longest) + 1) for a in range(size - 1)]
+        parts = {get(data[a:b]) for a, until in enumerate(ends) for b in until} - {None}
+        return " ".join([f"<{data.hex('>')}>".replace(">", "><", size - 1), *parts])
 
 
 def merge_words(words: Column, ranks: dict[bytes, int]) -> Column:
-    """The tokens of each word of an array, both in hexadecimal: ``<20><7468><65>``."""
+    """The tokens of each of an array of spelt words, in hexadecimal: ``<20><7468>``."""
     table: list[dict] = [{} for _ in range(BUCKETS)]  # a Spark map is searched from its start, so many small ones
     for token, rank in ranks.items():
         if len(token) > 1:
             one, other = halves(token, ranks)
-            key = _hex(token)
-            table[zlib.crc32(key.encode()) % BUCKETS][key] = {"rank": rank, "apart": f"<{_hex(one)}><{_hex(other)}>", "joined": f"<{key}>"}
+            key = token.hex()
+            table[zlib.crc32(key.encode()) % BUCKETS][key] = {"rank": rank, "apart": f"<{one.hex()}><{other.hex()}>", "joined": f"<{key}>"}
     literal = F.from_json(F.lit(json.dumps(table)), "array<map<string, struct<rank: int, apart: string, joined: string>>>")
-    longest = 2 * max(map(len, ranks))
-
-    def merge_of(part: Column) -> Column:
-        return F.element_at(F.get(literal, (F.crc32(part) % BUCKETS).cast("int")), part)
-
-    def merges_from(start: Column) -> Column:
-        return F.transform(F.sequence(F.lit(4), F.length(start), F.lit(2)), lambda n: merge_of(F.substring(start, F.lit(1), n)))
 
     def merged(word: Column) -> Column:
-        starts = F.transform(F.sequence(F.lit(1), F.length(word) - 3, F.lit(2)), lambda at: F.substring(word, at, F.lit(longest)))
-        merges = F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.transform(starts, merges_from)))))
-        apart = F.regexp_replace(word, "(..)", "<$1>")
-        return F.when(F.length(word) < 4, apart).otherwise(
-            F.aggregate(merges, apart, lambda parts, merge: F.replace(parts, merge["apart"], merge["joined"])))
+        tokens = F.slice(F.split(word, " "), F.lit(2), F.length(word))
+        merges = F.transform(tokens, lambda t: F.element_at(F.get(literal, (F.crc32(t) % BUCKETS).cast("int")), t))
+        return F.aggregate(F.sort_array(merges), F.substring_index(word, " ", 1),
+                           lambda parts, merge: F.replace(parts, merge["apart"], merge["joined"]))
 
     return F.transform(words, merged)
 
@@ -92,30 +96,61 @@ def _ids(parts: str, ranks: dict[bytes, int]) -> bytes:
     return array("I", [ranks[bytes.fromhex(part)] for part in parts[1:-1].split("><")]).tobytes()
 
 
+class Words:
+    """Finds the words of texts.
+
+    A space between two other signs always begins a word, so texts can be cut there
+    first, and what lies between such spaces is mostly known already.
+    """
+
+    def __init__(self, pattern: str):
+        import regex
+
+        self.of = regex.compile(pattern).findall
+
+    def cut(self, text: str) -> tuple[str, list[str]]:
+        """The start of a text, and the parts that follow, each without its leading space.
+        A text with spaces side by side or with unusual signs is all start."""
+        if "  " in text or " \n" in text or "\n " in text or not text.replace("\n", "").isprintable():
+            return text, []
+        start, *parts = text.split(" ")
+        return start, parts
+
+
 def common_words(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> dict[str, bytes]:
     """The commonest words of all texts with their ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-
-        words, seen = regex.compile(pattern).findall, Counter()
+        words, seen, parts = Words(pattern), Counter(), Counter()
 
         def handed_on() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array(list(seen)), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+            for part, n in parts.items():
+                for word in words.of(" " + part):
+                    seen[word] += n
+            batch = pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
             seen.clear()
+            parts.clear()
             return batch
 
         for batch in batches:
             for text in batch.column(0):
-                seen.update(words(text.as_py() or ""))
-                if len(seen) > MOST_COUNTED:
+                start, others = words.cut(text.as_py() or "")
+                seen.update(words.of(start))
+                parts.update(others)
+                if len(seen) + len(parts) > MOST_COUNTED:
                     yield handed_on()
-        if seen:
-            yield handed_on()
+        yield handed_on()
+
+    def spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller = Speller(ranks)
+        for batch in batches:
+            found = [speller.spell(word) for word in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["word", "spelt"])
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    commonest = counts.orderBy(F.desc("n"), "word").limit(MOST_WORDS).repartition(F.col("word"))
-    merged = commonest.select("word", merge_words(F.array(F.hex("word")), ranks)[0].alias("parts")).toArrow()
+    commonest = counts.orderBy(F.desc("n"), "word").limit(MOST_WORDS).select("word").repartition("word")
+    merged = commonest.mapInArrow(spelt, "word string, spelt string").select(
+        "word", merge_words(F.array("spelt"), ranks)[0].alias("parts")).toArrow()
     return {word: _ids(parts, ranks) for word, parts in zip(merged["word"].to_pylist(), merged["parts"].to_pylist(), strict=True)}
 
 
@@ -130,50 +165,62 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ids of known words, and numbers from GAP on for the task's rare words, each of
         which is spelt out in the row where it first occurs."""
-        import regex
+        words, speller, common = Words(pattern), Speller(ranks), known.value
+        rare: dict[str, bytes] = {}
+        parts: dict[str, bytes] = {}
+        asked: list[str] = []
+
+        def ids_of(part: str) -> bytes:
+            found = []
+            for word in words.of(part):
+                ids = common.get(word) or rare.get(word)
+                if ids is None:
+                    ids = rare[word] = array("I", [GAP + len(rare)]).tobytes()
+                    asked.append(speller.spell(word))
+                found.append(ids)
+            return b"".join(found)
 
-        words, common, rare = regex.compile(pattern).findall, known.value, {}
         for batch in batches:
-            ids, asked = [], []
+            whole, questions = [], []
             for text in batch.column(1):
-                new = []
-                if len(rare) > MOST_LEARNT:
+                asked.clear()
+                if len(rare) + len(parts) > MOST_LEARNT:
                     rare.clear()
-                    new.append("")  # tells the reader of this row to forget them, too
-                own = words(text.as_py() or "")
-                found = list(map(common.get, own))
-                if None in found:
-                    for at, word in enumerate(own):
-                        if found[at] is None:
-                            if word not in rare:
-                                rare[word] = array("I", [GAP + len(rare)]).tobytes()
-                                new.append(_hex(word.encode()))
-                            found[at] = rare[word]
-                ids.append(b"".join(found))
-                asked.append(",".join(new) if new else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(asked, pa.string())], ["doc_id", "ids", "asked"])
+                    parts.clear()
+                    asked.append("")  # tells the reader of this row to forget them, too
+                start, others = words.cut(text.as_py() or "")
+                ids = [ids_of(start), *map(parts.get, others)]
+                if None in ids:
+                    for at, part in enumerate(others, 1):
+                        if ids[at] is None:
+                            if part not in parts:
+                                parts[part] = ids_of(" " + part)
+                            ids[at] = parts[part]
+                whole.append(b"".join(ids))
+                questions.append(",".join(asked) if asked else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.binary()), pa.array(questions, pa.string())], ["doc_id", "ids", "asked"])
 
     def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Put the ids of rare words in place.  Rows come in the order in which
         :func:`look_up` gave them, as nothing between the two moves rows."""
         import numpy as np
 
-        learnt: list[np.ndarray] = []
+        learnt: list[bytes] = []
         for batch in batches:
             whole = []
             for ids, answers in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 if answers is not None:
                     if answers[:1] != "<":
                         learnt.clear()
-                    learnt += [np.frombuffer(_ids(parts, ranks), "<u4") for parts in answers.split(",") if parts]
+                    learnt += [_ids(parts, ranks) for parts in answers.split(",") if parts]
                 numbers = np.frombuffer(ids, "<u4")
                 gaps = np.flatnonzero(numbers >= GAP)
                 if len(gaps):
                     pieces, last = [], 0
-                    for at in gaps.tolist():
-                        pieces += [numbers[last:at], learnt[numbers[at] - GAP]]
-                        last = at + 1
-                    ids = np.concatenate([*pieces, numbers[last:]]).tobytes()
+                    for at, number in zip(gaps.tolist(), (numbers[gaps] - GAP).tolist(), strict=True):
+                        pieces += [ids[last : 4 * at], learnt[number]]
+                        last = 4 * at + 4
+                    ids = b"".join([*pieces, ids[last:]])
                 whole.append(ids)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.binary())], ["doc_id", "ids"])
 
