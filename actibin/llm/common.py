@@ -43,6 +43,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(True))
 
 
+def row_mark(docs: DataFrame) -> Column:
+    """A number for each id and text, never null; rows that agree in both share it."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def share_below(key: Column, share: Column | float) -> Column:
     """True for about ``share`` of all keys; the same keys in every run."""
     part = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
@@ -50,8 +55,8 @@ def share_below(key: Column, share: Column | float) -> Column:
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The texts that may be learnt from, with their label: text, label."""
+    """The texts that may be learnt from, with their label: doc_id, text, label."""
     known = labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", F.col(label).alias("label"))
     if known.count() <= MOST_LABELS_BROADCAST:  # rows of an id and a number
         known = F.broadcast(known)
-    return docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    return docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "label")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import cut, read_table
+from .common import cut, read_table, row_mark
 
 SPAN = 10
 BROADCAST_BYTES = 8 << 20
@@ -156,9 +156,11 @@ def contamination(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataFr
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataFrame:
-    """The documents that hold no benchmark span, all columns unchanged."""
-    hit = find_passages(docs, items, span).select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
+    """The documents that hold no benchmark span, all columns unchanged.  Rows that
+    share an id, or have none, are judged each by its own text."""
+    rows = docs.select(row_mark(docs).alias("doc_id"), "text")
+    hit = find_passages(rows, items, span).select(F.col("doc_id").alias("hit_mark")).distinct()
+    return docs.join(hit, row_mark(docs) == hit["hit_mark"], "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

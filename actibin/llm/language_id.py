@@ -12,7 +12,6 @@ from at most about ``SAMPLE_PER_LANGUAGE`` texts of each language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +31,6 @@ PASSES = 3
 STEP, STEP_OFFSET, L1, L2 = 0.5, 1.0, 0.02, 0.1
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text and their values, a vector of length 1."""
@@ -94,7 +91,7 @@ def fit(texts: list[str], language: np.ndarray, languages: int, idf: np.ndarray)
 
 def train(rows: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray, float]:
     """Languages, weights, inverse document frequencies and temperature from rows
-    (text, lang).  Without rows there are no languages."""
+    (doc_id, text, lang).  Without rows there are no languages."""
     size = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy("lang").collect()}
     languages = list(size)
     idf = np.ones(1 << BITS)
@@ -113,7 +110,7 @@ def train(rows: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray, float]:
             )
 
     share = F.create_map(*[F.lit(x) for k, n in size.items() for x in (k, SAMPLE_PER_LANGUAGE / n)])[F.col("lang")]
-    sample = rows.where(share_below(F.col("text"), share)).select("lang", "text")
+    sample = rows.where(share_below(F.col("doc_id"), share)).select("lang", "text")
     weight, temperature = in_one_task(sample).mapInArrow(fit_all, "weight binary, temperature double").first() or (b"", 1.0)
     weight = np.frombuffer(weight) if weight else np.zeros(((1 << BITS) + 1) * len(languages))
     return languages, weight.reshape(-1, len(languages)), idf, temperature
@@ -128,10 +125,10 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    languages, weight, idf, temperature = train(known.select("text", "lang"))
+    languages, weight, idf, temperature = train(known.select("doc_id", "text", "lang"))
 
     def one(text: str | None) -> tuple[str, float]:
-        if not languages or text is None or not _LETTER.search(text):
+        if not languages or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         at, value = tf_idf(text, idf)
         chance = _softmax((value @ weight[at] + weight[-1]) / temperature)

@@ -147,7 +147,7 @@ def quality_scores(texts: list[str | None], weight: np.ndarray, stay: np.ndarray
 
 
 def train(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Fit on rows (text, label 0 or 1).  Without rows all scores are a half."""
+    """Fit on rows (doc_id, text, label 0 or 1).  Without rows all scores are a half."""
     size = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     share = F.when(F.col("label") == 1, SAMPLE_PER_LABEL / size.get(1, 1)).otherwise(SAMPLE_PER_LABEL / size.get(0, 1))
 
@@ -160,7 +160,7 @@ def train(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             weight, stay = fit(features, np.array(label, "f8"))
             yield pa.RecordBatch.from_arrays([pa.array([weight.tolist()]), pa.array([stay.tolist()])], ["weight", "stay"])
 
-    sample = rows.where(share_below(F.col("text"), share)).select(F.col("label").cast("int"), "text")
+    sample = rows.where(share_below(F.col("doc_id"), share)).select(F.col("label").cast("int"), "text")
     fitted = in_one_task(sample).mapInArrow(fit_all, "weight array<double>, stay array<double>").first()
     return (np.array(fitted[0]), np.array(fitted[1])) if fitted else (np.zeros(3 * _OWN + 1), np.zeros(2))
 

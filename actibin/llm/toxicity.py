@@ -3,6 +3,8 @@
 A text is the set of its hashed character n-grams.  Each n-gram counts by its
 naive Bayes log-count ratio, how much more often toxic than other labelled
 texts hold it, and a logistic regression learns how far to trust the ratios.
+A few toxic words can stand in a long text, so n-grams that toxic texts may hold
+more or less often by mere chance do not count at all.
 The ratios come from all labelled texts that may be learnt from; the regression is
 fitted on at most about ``SAMPLE_PER_LABEL`` texts of either label.
 """
@@ -19,25 +21,26 @@ from pyspark.sql import functions as F
 
 from ..shipping import ship_package
 from .char_ngrams import document_counts, hashed_ngrams
-from .common import held_out, in_one_task, labelled, read_table, share_below
+from .common import held_out, in_one_task, labelled, read_table, row_mark, share_below
 
 ORDERS = (4, 5)
 BITS = 20
-SMOOTHING = 4.0
-LEAST_RATIO = 1.0
+SMOOTHING = 1.0
+LEAST_DEVIATION = 5.0  # standard deviations; chance takes hardly one of a million n-grams there
 SAMPLE_PER_LABEL = 4000
 TOXIC_FROM = 0.7
 
 
 def log_count_ratios(counts: pd.DataFrame, none: int, some: int) -> np.ndarray:
     """Per bucket, log of its share among positive texts over that among others.
-    Buckets seen rarely are drawn to 0, and small ratios are set to 0."""
+    Buckets seen rarely are drawn to 0, and ratios that chance could explain are set to 0."""
     ratio = np.zeros(1 << BITS, "f4")
     prior = some / (none + some)
     p = (counts["some"] + SMOOTHING * prior) / some
     q = (counts["none"] + SMOOTHING * (1 - prior)) / none
-    ratio[counts["bucket"]] = np.log(p / q)
-    ratio[np.abs(ratio) < LEAST_RATIO] = 0
+    expected = (counts["some"] + counts["none"]) * prior
+    telling = np.abs(counts["some"] - expected) >= LEAST_DEVIATION * np.sqrt(expected * (1 - prior))
+    ratio[counts["bucket"]] = np.where(telling, np.log(p / q), 0)
     return ratio
 
 
@@ -69,7 +72,7 @@ def fit_weights(sets: list[np.ndarray], label: np.ndarray, ratio: np.ndarray, ro
 
 
 def train(rows: DataFrame) -> tuple[np.ndarray, float]:
-    """Weights and intercept from labelled rows (text, label 0 or 1).
+    """Weights and intercept from labelled rows (doc_id, text, label 0 or 1).
 
     Without rows of both labels nothing can be told apart: the weights are 0 and
     the intercept gives the share of the label that is there, or a half.
@@ -93,7 +96,7 @@ def train(rows: DataFrame) -> tuple[np.ndarray, float]:
             weight, intercept = fit_weights(found, table["label"].to_numpy(), ratio)
             yield pa.RecordBatch.from_arrays([pa.array([weight.tobytes()]), pa.array([intercept])], ["weight", "intercept"])
 
-    sample = rows.where(share_below(F.col("text"), share)).select(F.col("label").cast("int"), "text")
+    sample = rows.where(share_below(F.col("doc_id"), share)).select(F.col("label").cast("int"), "text")
     fitted = in_one_task(sample.mapInArrow(sets, "label int, buckets binary")).mapInArrow(fit, "weight binary, intercept double")
     weight, intercept = fitted.first() or (bytes(4 << BITS), 0.0)
     # The sample has more of the rarer label than the whole.
@@ -126,11 +129,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, known_docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier, trained on ``known_docs``, does not
-    call toxic; all columns unchanged."""
+    call toxic; all columns unchanged.  Rows that share an id, or have none, are
+    judged each by its own text."""
     ship_package(docs.sparkSession)
-    toxic = score(docs, *train(labelled(known_docs, labels, "toxic"))).where("predicted = 1")
-    toxic = toxic.select(F.col("doc_id").alias("toxic_id")).distinct()
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["toxic_id"]), "left_anti")
+    rows = docs.select(row_mark(docs).alias("doc_id"), "text")
+    toxic = score(rows, *train(labelled(known_docs, labels, "toxic"))).where("predicted = 1")
+    toxic = toxic.select(F.col("doc_id").alias("toxic_mark")).distinct()
+    return docs.join(toxic, row_mark(docs) == toxic["toxic_mark"], "left_anti")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
