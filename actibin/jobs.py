@@ -279,7 +279,7 @@ def preprocess_files(spark: SparkSession, folder: str) -> DataFrame:
 def export_epochs_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Default epochs written as one CSV per recording and read back."""
     out = run_folder(spark, "epoch-export")
-    write_epoch_csv(preprocess_samples(_samples(spark, folder)), out)
+    write_epoch_csv(preprocess_samples(_samples(spark, folder)), out, made_from=[_samples(spark, folder)])
     return read_epoch_csv(spark, out)
 
 
