@@ -114,12 +114,10 @@ def parse_binsize(binsize: str | None) -> BinRule:
         months, label_end = MONTHLY_ANCHORS[anchor]
         return BinRule(binsize, KIND_MONTH, n=n, months=months, label_end=label_end)
     if _FIXED_FULL.fullmatch(binsize):
-        width = 0.0
-        for count, unit in _FIXED_TERM.findall(binsize):
-            width += (float(count) if count else 1.0) * FIXED_UNITS_US[unit]
-        width_us = int(round(width))
-        if width_us <= 0:
-            raise ValueError(f"binsize {binsize!r} must be a positive width.")
+        terms = [(float(count or 1), unit) for count, unit in _FIXED_TERM.findall(binsize)]
+        width_us = int(round(sum(count * FIXED_UNITS_US[unit] for count, unit in terms)))
+        if width_us <= 0 or not all(count for count, _ in terms):
+            raise ValueError(f"binsize {binsize!r} must have positive counts and a positive width.")
         return BinRule(binsize, KIND_FIXED, width_us=width_us)
     raise ValueError(f"binsize {binsize!r} is not a recognised width or calendar rule.")
 

@@ -105,3 +105,8 @@ def test_bad_binsizes(binsize, problem):
 ])
 def test_settings_problems(settings, problem):
     assert settings_problem(*settings) == problem
+
+
+@pytest.mark.parametrize("binsize", ["0h30min", "1h0s", "0.0min"])
+def test_every_count_of_a_bin_size_must_be_positive(binsize):
+    assert binsize_problem(binsize) == "bad_binsize"
