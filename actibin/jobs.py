@@ -17,6 +17,7 @@ from .operators import quality
 from .operators.bandpass import bandpass
 from .plans import compare
 from .plans import manifest as manifest_plan
+from .plans.backfill import backfill
 from .plans.block_incremental import upsert_by_block
 from .plans.by_profile import by_profile_job
 from .plans.files import csv_samples, preprocess_files_job
@@ -291,6 +292,13 @@ def upsert_epochs_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return read_table_rows(spark, table).select(*EPOCH_COLUMNS)
 
 
+def backfill_epochs(spark: SparkSession, folder: str) -> DataFrame:
+    """7-minute and two-week epochs kept right while an archive is loaded, newest day first."""
+    table = run_folder(spark, "epochs-backfill")
+    backfill(spark, timed_samples(_samples(spark, folder)), table, ["7min", "2W"])
+    return read_table_rows(spark, table).select("recording_id", "binsize", *EPOCH_COLUMNS[1:])
+
+
 def subject_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily activity per wearer over all their recordings.
 

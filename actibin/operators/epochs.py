@@ -154,6 +154,23 @@ def _value_aggs(value_cols: Sequence[str], summed: bool) -> list[Column]:
     return aggs
 
 
+def value_sums(value_cols: Sequence[str]) -> list[Column]:
+    """Aggregates that keep what means need: the sum and count of each column's values."""
+    return _value_aggs(value_cols, summed=False)
+
+
+def epochs_of_sums(sums: DataFrame, binsize: str | BinRule, *, keys: Sequence[str] = ("recording_id",), time_us: str = "t_us",
+                   value_cols: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    """Epoch means, empty bins included, from :func:`value_sums` per recording and small cell of
+    time that starts at ``time_us`` and lies within one bin."""
+    keys = list(keys)
+    rule, _, _ = _rule_of(binsize)
+    extent = _extent(sums, keys, time_us, rule, None, [])
+    binned = with_cell(sums, time_us, rule).join(extent.select(*keys, "_origin"), keys)
+    bins = binned.withColumn("_k", bin_of(F.col("_cell"), F.col("_origin"), rule)).groupBy(*keys, "_k").agg(*_value_aggs(value_cols, summed=True))
+    return with_label(_fill(bins, extent, keys, [], value_cols), "_k", "_origin", rule).select(*keys, "Time", *_means(value_cols))
+
+
 def _means(value_cols: Sequence[str]) -> list[Column]:
     out = []
     for c in value_cols:
