@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -122,6 +123,11 @@ def parse_binsize(binsize: str | None) -> BinRule:
     raise ValueError(f"binsize {binsize!r} is not a recognised width or calendar rule.")
 
 
+def cell_width(binsizes: Iterable[str]) -> int:
+    """The widest cell of time, in microseconds, that no bin of any of the sizes cuts."""
+    return math.gcd(MICROS_PER_DAY, *[parse_binsize(b).width_us for b in binsizes])  # calendar rules have width 0
+
+
 def binsize_problem(binsize: str | None) -> str | None:
     """``missing_binsize``, ``bad_binsize`` or None for a valid bin size."""
     if binsize is None or binsize == "":

@@ -159,16 +159,20 @@ def value_sums(value_cols: Sequence[str]) -> list[Column]:
     return _value_aggs(value_cols, summed=False)
 
 
-def epochs_of_sums(sums: DataFrame, binsize: str | BinRule, *, keys: Sequence[str] = ("recording_id",), time_us: str = "t_us",
+def epochs_of_sums(sums: DataFrame, binsize: str | BinRule | Column, *, keys: Sequence[str] = ("recording_id",), time_us: str = "t_us",
                    value_cols: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Epoch means, empty bins included, from :func:`value_sums` per recording and small cell of
-    time that starts at ``time_us`` and lies within one bin."""
+    time that starts at ``time_us`` and lies within one bin.  ``binsize`` is as for
+    :func:`epoch_means`."""
     keys = list(keys)
-    rule, _, _ = _rule_of(binsize)
-    extent = _extent(sums, keys, time_us, rule, None, [])
+    rule, literal, rule_col = _rule_of(binsize)
+    carried = [] if literal else ["_rule"]
+    if not literal:
+        sums = sums.withColumn("_rule", rule_col)
+    extent = _extent(sums, keys, time_us, rule, None if literal else rule, [])
     binned = with_cell(sums, time_us, rule).join(extent.select(*keys, "_origin"), keys)
     bins = binned.withColumn("_k", bin_of(F.col("_cell"), F.col("_origin"), rule)).groupBy(*keys, "_k").agg(*_value_aggs(value_cols, summed=True))
-    return with_label(_fill(bins, extent, keys, [], value_cols), "_k", "_origin", rule).select(*keys, "Time", *_means(value_cols))
+    return with_label(_fill(bins, extent, keys, carried, value_cols), "_k", "_origin", rule).select(*keys, "Time", *_means(value_cols))
 
 
 def _means(value_cols: Sequence[str]) -> list[Column]:

@@ -14,13 +14,12 @@ holds thousands of samples, so what a batch reads again is small.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.binsize import KIND_FIXED, parse_binsize
+from ..functions.binsize import cell_width
 from ..functions.timeparse import MICROS_PER_DAY
 from ..operators.epochs import VALUE_COLUMNS, epochs_of_sums, floor_div, value_sums
 from ..session import checkpoint_root
@@ -31,12 +30,6 @@ from .incremental import replace_recordings, touched_buckets
 KEY = ["recording_id"]
 
 
-def cell_width(binsizes: Sequence[str]) -> int:
-    """The widest cell, in microseconds, that no bin of any of the sizes cuts."""
-    rules = [parse_binsize(b) for b in binsizes]
-    return math.gcd(MICROS_PER_DAY, *[r.width_us for r in rules if r.kind == KIND_FIXED])
-
-
 def add_batch(spark: SparkSession, batch: DataFrame, name: str, state: str, table: str, binsizes: Sequence[str]) -> None:
     """Bring ``table`` (recording_id, binsize, Time and means) up to date with a batch of timed
     samples (recording_id, t_us, Ax, Ay, Az, SVM).  A sample may be in one batch only; a batch given
