@@ -32,9 +32,10 @@ from .common import read_table
 
 # How the vocabulary's makers cut texts into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_WORDS = 400_000
-MOST_COUNTED = 1_000_000  # different words that a task counts before it hands them on
-MOST_LEARNT = 1_000_000  # rare words that a task remembers
+MOST_WORDS = 200_000
+MOST_COUNTED = 500_000  # different words that a task counts before it hands them on
+MOST_LEARNT = 300_000  # rare words and parts of texts that a task remembers
+BATCH_TEXTS = 1000
 BUCKETS = 1 << 15
 GAP = 1 << 31  # numbers from here on stand for rare words, not for ids
 
@@ -96,6 +97,13 @@ def _ids(parts: str, ranks: dict[bytes, int]) -> bytes:
     return array("I", [ranks[bytes.fromhex(part)] for part in parts[1:-1].split("><")]).tobytes()
 
 
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few enough at a time that their Python objects stay small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_TEXTS):
+            yield batch.slice(at, BATCH_TEXTS)
+
+
 class Words:
     """Finds the words of texts.
 
@@ -180,7 +188,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
                 found.append(ids)
             return b"".join(found)
 
-        for batch in batches:
+        for batch in small(batches):
             whole, questions = [], []
             for text in batch.column(1):
                 asked.clear()
@@ -206,7 +214,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
         import numpy as np
 
         learnt: list[bytes] = []
-        for batch in batches:
+        for batch in small(batches):
             whole = []
             for ids, answers in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 if answers is not None:
@@ -236,7 +244,7 @@ def decode(tokens: DataFrame, rank_file: str) -> DataFrame:
     token = dict(zip(ranks.values(), ranks, strict=True))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             found = [b"".join(map(token.__getitem__, memoryview(ids).cast("I"))) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], ["doc_id", "ids", "bytes"])
 

@@ -21,7 +21,7 @@ def tokenizer():
     return tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@pytest.mark.parametrize(("most_words", "most_learnt"), [(400_000, 1_000_000), (5, 20)])
+@pytest.mark.parametrize(("most_words", "most_learnt"), [(200_000, 300_000), (5, 20)])
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer, monkeypatch, most_words, most_learnt):
     monkeypatch.setattr(byte_bpe, "MOST_WORDS", most_words)
     monkeypatch.setattr(byte_bpe, "MOST_LEARNT", most_learnt)
