@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..shipping import ship_package
@@ -223,6 +223,27 @@ def _in_blocks(blocks: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     return rows.repartition("block").sortWithinPartitions("block", "text_id")
 
 
+def _parts(groups: DataFrame) -> DataFrame:
+    return groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"), F.count(F.lit(1)).alias("size"))
+
+
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("text_id", F.lit("part")), parts)
+
+
+def _each(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+
+def _faced(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Blocks in which every text of ``one`` (group, text_id) faces every text that ``other``
+    has of the same group, each pair once."""
+    sizes = _parts(one).select("group", F.col("parts").alias("ones")).join(_parts(other).select("group", F.col("parts").alias("others")), "group")
+    ones = one.join(sizes, "group").select("group", "text_id", _part("ones").alias("a"), _each("others").alias("b"), F.lit(1).alias("side"))
+    others = other.join(sizes, "group").select("group", "text_id", _each("ones").alias("a"), _part("others").alias("b"), F.lit(2).alias("side"))
+    return ones.unionByName(others).select(F.xxhash64("group", "a", "b", F.lit("faced")).alias("block"), "side", "text_id")
+
+
 def _dealt(groups: DataFrame) -> DataFrame:
     """Blocks (block, side, text_id) in which any two texts of a group (group,
     text_id) are compared exactly once.
@@ -230,8 +251,7 @@ def _dealt(groups: DataFrame) -> DataFrame:
     A group is cut into parts of about BLOCK texts.  Each part is a block, and so are
     any two parts, which then face each other as sides 1 and 2.
     """
-    sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"), F.count(F.lit(1)).alias("size"))
-    part = F.pmod(F.xxhash64("text_id", F.lit("part")), "parts")
+    sizes, part = _parts(groups), _part("parts")
     faced = groups.join(sizes.where("size > 1"), "group").select(
         "group", "text_id", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("facing")
     )
@@ -267,10 +287,29 @@ def _full_sets(docs: DataFrame, text_ids: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links (one, other) that connect all similar ``texts`` (text_id, tokens), and
-    the shingle sets (text_id, shingles) of those linked."""
-    likely = cut(_in_blocks(_dealt(_meeting(texts)), texts, "tokens").mapInArrow(_resembling, "block long, side int, text_id long"))
-    sets = _full_sets(docs, likely)
-    return cut(_in_blocks(likely, sets, "shingles").mapInArrow(_linked, "one long, other long").distinct()), sets
+    the shingle sets (text_id, shingles) of those linked.
+
+    Every text of a group is first compared with the group's first text.  Those similar
+    to it are connected by that alone, so only the others go on to be compared with all.
+    """
+    def likely(blocks: DataFrame) -> DataFrame:
+        return cut(_in_blocks(blocks, texts, "tokens").mapInArrow(_resembling, "block long, side int, text_id long"))
+
+    def linked(blocks: DataFrame, sets: DataFrame) -> DataFrame:
+        return cut(_in_blocks(blocks, sets, "shingles").mapInArrow(_linked, "one long, other long").distinct())
+
+    groups = _meeting(texts)
+    leads = F.xxhash64("text_id", F.lit("first")) == F.col("group")  # groups are named after their first text
+    firsts, members = groups.where(leads), groups.where(~leads)
+    near = likely(_faced(members, firsts))
+    sets = _full_sets(docs, near)
+    links = linked(near, sets)
+    ties = links.union(links.select("other", "one")).toDF("text_id", "first_id")
+    tied = cut(members.join(firsts.select("group", F.col("text_id").alias("first_id")), "group").join(ties, ["text_id", "first_id"]).select("group", "text_id"))
+    others = cut(members.join(tied, ["group", "text_id"], "left_anti"))
+    near = likely(_dealt(others).unionByName(_faced(others, tied)))
+    sets = cut(sets.unionByName(_full_sets(docs, near.join(sets, "text_id", "left_anti"))))
+    return cut(links.unionByName(linked(near, sets)).distinct()), sets
 
 
 def components(links: DataFrame) -> DataFrame:
