@@ -12,7 +12,9 @@ of 0.998, and closer pairs more surely, whatever the size of the group.
 Equal sets are one class from the start.  Within a block, every pair of sets that may
 be similar is compared in full, and only then are the links thinned to those that
 connect what is similar.  Within a class, all pairs are then counted where they are
-compared, so no table of pairs is made.
+compared, so no table of pairs is made.  Large groups are first compared with one of
+their texts: what that connects, or shows to be similar by the triangle inequality,
+needs no comparison of its own.
 """
 
 from __future__ import annotations
@@ -217,6 +219,23 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([table["text_id"].combine_chunks(), pa.array(found)], ["text_id", "n_links"])
 
 
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether the sets of side 1 are similar to the one set of side 2 in their block, and
+    whether they are so close to it that any two such sets are similar."""
+    for table, spans in _whole_blocks(batches):
+        ids, side, found = table["text_id"].to_numpy(), table["side"].to_numpy(), []
+        for span in spans:
+            sets, last = _block_sets(table, span), int(np.argmax(side[span]))
+            for text_id, one in zip(ids[span].tolist(), sets, strict=True):
+                shared = len(np.intersect1d(one, sets[last], assume_unique=True))
+                either = len(one) + len(sets[last]) - shared
+                found.append((text_id, shared >= SIMILARITY * either, shared >= (1 + SIMILARITY) / 2 * either))
+            del found[last - len(sets)]
+        columns = zip(*found, strict=True) if found else ([], [], [])
+        types = (pa.int64(), pa.bool_(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["text_id", "similar", "close"])
+
+
 def _in_blocks(blocks: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     """``blocks`` with a column of ``texts``, each block whole in one task."""
     rows = blocks.join(texts, "text_id").select("block", "side", "text_id", column)
@@ -289,8 +308,9 @@ def _links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links (one, other) that connect all similar ``texts`` (text_id, tokens), and
     the shingle sets (text_id, shingles) of those linked.
 
-    Every text of a group is first compared with the group's first text.  Those similar
-    to it are connected by that alone, so only the others go on to be compared with all.
+    Every text of a group is first compared with the group's first text.  The links found
+    in all groups connect most of what is similar, so only the texts of a group outside
+    its largest connected part go on to be compared with all.
     """
     def likely(blocks: DataFrame) -> DataFrame:
         return cut(_in_blocks(blocks, texts, "tokens").mapInArrow(_resembling, "block long, side int, text_id long"))
@@ -304,9 +324,12 @@ def _links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     near = likely(_faced(members, firsts))
     sets = _full_sets(docs, near)
     links = linked(near, sets)
-    ties = links.union(links.select("other", "one")).toDF("text_id", "first_id")
-    tied = cut(members.join(firsts.select("group", F.col("text_id").alias("first_id")), "group").join(ties, ["text_id", "first_id"]).select("group", "text_id"))
-    others = cut(members.join(tied, ["group", "text_id"], "left_anti"))
+    parts = components(links).select(F.col("id").alias("text_id"), F.col("class_id").alias("part"))
+    members = cut(members.join(parts, "text_id", "left").withColumn("part", F.coalesce("part", "text_id")))
+    sizes = members.groupBy("group", "part").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("group").agg(F.max_by("part", F.struct("size", "part")).alias("largest"))
+    members = cut(members.join(largest, "group").select("group", "text_id", (F.col("part") == F.col("largest")).alias("tied")))
+    tied, others = members.where("tied").drop("tied"), members.where("not tied").drop("tied")
     near = likely(_dealt(others).unionByName(_faced(others, tied)))
     sets = cut(sets.unionByName(_full_sets(docs, near.join(sets, "text_id", "left_anti"))))
     return cut(links.unionByName(linked(near, sets)).distinct()), sets
@@ -348,6 +371,30 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFram
     return rows.drop("tokens"), equal.drop("tokens"), classes, sets
 
 
+def _link_counts(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many others each text of a class (text_id, class_id) is similar to: text_id, n_links.
+
+    Distances obey the triangle inequality, so texts within half the allowed distance of
+    the class's first text are all similar to one another and are counted without being
+    compared.  Only the others are compared with all texts of the class.
+    """
+    groups = classes.select(F.col("class_id").alias("group"), "text_id")
+    firsts, members = groups.where("text_id = group"), groups.where("text_id != group")
+    measured = _in_blocks(_faced(members, firsts), sets, "shingles").mapInArrow(_measured, "text_id long, similar boolean, close boolean")
+    members = cut(members.join(measured, "text_id"))
+    close, others = (members.where(c).select("group", "text_id") for c in ("close", "not close"))
+    blocks = _dealt(others).unionByName(_faced(others, close))
+    compared = _in_blocks(blocks, sets, "shingles").mapInArrow(_counted, "text_id long, n_links long")
+    with_first = members.where("similar")
+    return (
+        compared.union(with_first.select("text_id", F.lit(1)))
+        .union(with_first.groupBy("group").count())
+        .union(close.join(close.groupBy("group").agg((F.count(F.lit(1)) - 1).alias("n")), "group").select("text_id", "n"))
+        .groupBy("text_id")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """Put every document in the class of the texts it is linked to.
 
@@ -357,10 +404,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     class of its own.
     """
     rows, equal, classes, sets = _classes(docs)
-    blocks = _dealt(classes.select(F.col("class_id").alias("group"), "text_id"))
-    counts = _in_blocks(blocks, sets, "shingles").mapInArrow(_counted, "text_id long, n_links long")
-    counts = counts.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
-    texts = equal.join(classes, "text_id", "left").join(counts, "text_id", "left")
+    texts = equal.join(classes, "text_id", "left").join(_link_counts(classes, sets), "text_id", "left")
     return rows.join(texts, "identity", "left").select(
         "doc_id",
         F.coalesce("class_id", "text_id", "doc_id").alias("class_id"),
