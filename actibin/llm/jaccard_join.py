@@ -36,7 +36,8 @@ SIMILARITY = 0.8
 RUNS = 10
 TOKENS = 128
 STEPS = 2
-BLOCK = 300
+BLOCK = 300  # full sets compared at a time
+TOKEN_BLOCK = 3000  # embedded sets compared at a time; each takes 256 bytes
 POSSIBLE = 0.6  # estimate from which full sets are compared; similar ones fall below it in 1 of 10 million cases
 MOST_BROADCAST = 1_000_000
 
@@ -179,19 +180,26 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
 
 
 def _resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows (block, side, text_id, tokens) that may be similar to another of their block."""
+    """The rows (block, side, text_id, tokens) that may be similar to another of their block,
+    as groups that such resemblances connect."""
     for table, spans in _whole_blocks(batches):
         tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), "u2").reshape(-1, TOKENS)
-        side, keep = table["side"].to_numpy(), np.zeros(len(tokens), bool)
+        side, ids, block = table["side"].to_numpy(), table["text_id"].to_numpy(), table["block"].to_numpy()
+        group, keep = np.arange(len(tokens)), np.zeros(len(tokens), bool)
         for span in spans:
-            here, sides, kept = tokens[span], side[span], keep[span]
+            here, sides, kept, groups = tokens[span], side[span], keep[span], group[span]
             one, other = np.flatnonzero(sides < 2), np.flatnonzero(sides != 1)
+            facing = here[other]
             for k in one:
-                near = other[(here[other] == here[k]).sum(axis=1) >= POSSIBLE * TOKENS]
+                near = other[(facing == here[k]).sum(axis=1) >= POSSIBLE * TOKENS]
                 near = near[near != k]
-                kept[near] = True
-                kept[k] |= len(near) > 0
-        yield from table.select(["block", "side", "text_id"]).filter(pa.array(keep)).combine_chunks().to_batches()
+                if len(near):
+                    kept[near] = kept[k] = True
+                    joined = np.unique(np.append(groups[near], groups[k]))
+                    if len(joined) > 1:
+                        groups[np.isin(groups, joined)] = joined[0]
+        columns = [block[keep], ids[group[keep]], side[keep], ids[keep]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "named", "side", "text_id"])
 
 
 def _block_sets(table: pa.Table, span: slice) -> list[np.ndarray]:
@@ -242,8 +250,8 @@ def _in_blocks(blocks: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     return rows.repartition("block").sortWithinPartitions("block", "text_id")
 
 
-def _parts(groups: DataFrame) -> DataFrame:
-    return groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"), F.count(F.lit(1)).alias("size"))
+def _parts(groups: DataFrame, most: int) -> DataFrame:
+    return groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / most).alias("parts"), F.count(F.lit(1)).alias("size"))
 
 
 def _part(parts: str) -> Column:
@@ -254,23 +262,24 @@ def _each(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
 
 
-def _faced(one: DataFrame, other: DataFrame) -> DataFrame:
+def _faced(one: DataFrame, other: DataFrame, most: int) -> DataFrame:
     """Blocks in which every text of ``one`` (group, text_id) faces every text that ``other``
-    has of the same group, each pair once."""
-    sizes = _parts(one).select("group", F.col("parts").alias("ones")).join(_parts(other).select("group", F.col("parts").alias("others")), "group")
+    has of the same group, each pair once, about ``most`` of each at a time."""
+    ones, others = (_parts(texts, most).select("group", F.col("parts").alias(name)) for texts, name in ((one, "ones"), (other, "others")))
+    sizes = ones.join(others, "group")
     ones = one.join(sizes, "group").select("group", "text_id", _part("ones").alias("a"), _each("others").alias("b"), F.lit(1).alias("side"))
     others = other.join(sizes, "group").select("group", "text_id", _each("ones").alias("a"), _part("others").alias("b"), F.lit(2).alias("side"))
     return ones.unionByName(others).select(F.xxhash64("group", "a", "b", F.lit("faced")).alias("block"), "side", "text_id")
 
 
-def _dealt(groups: DataFrame) -> DataFrame:
+def _dealt(groups: DataFrame, most: int) -> DataFrame:
     """Blocks (block, side, text_id) in which any two texts of a group (group,
     text_id) are compared exactly once.
 
-    A group is cut into parts of about BLOCK texts.  Each part is a block, and so are
+    A group is cut into parts of about ``most`` texts.  Each part is a block, and so are
     any two parts, which then face each other as sides 1 and 2.
     """
-    sizes, part = _parts(groups), _part("parts")
+    sizes, part = _parts(groups, most), _part("parts")
     faced = groups.join(sizes.where("size > 1"), "group").select(
         "group", "text_id", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("facing")
     )
@@ -313,7 +322,10 @@ def _links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     its largest connected part go on to be compared with all.
     """
     def likely(blocks: DataFrame) -> DataFrame:
-        return cut(_in_blocks(blocks, texts, "tokens").mapInArrow(_resembling, "block long, side int, text_id long"))
+        near = _in_blocks(blocks, texts, "tokens").mapInArrow(_resembling, "block long, named long, side int, text_id long")
+        near = cut(near.select(F.xxhash64("block", "named").alias("group"), "side", "text_id"))
+        within, one, other = (near.where(F.col("side") == side).drop("side") for side in (0, 1, 2))
+        return cut(_dealt(within, BLOCK).unionByName(_faced(one, other, BLOCK)))
 
     def linked(blocks: DataFrame, sets: DataFrame) -> DataFrame:
         return cut(_in_blocks(blocks, sets, "shingles").mapInArrow(_linked, "one long, other long").distinct())
@@ -321,7 +333,7 @@ def _links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     groups = _meeting(texts)
     leads = F.xxhash64("text_id", F.lit("first")) == F.col("group")  # groups are named after their first text
     firsts, members = groups.where(leads), groups.where(~leads)
-    near = likely(_faced(members, firsts))
+    near = likely(_faced(members, firsts, TOKEN_BLOCK))
     sets = _full_sets(docs, near)
     links = linked(near, sets)
     parts = components(links).select(F.col("id").alias("text_id"), F.col("class_id").alias("part"))
@@ -330,7 +342,7 @@ def _links(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     largest = sizes.groupBy("group").agg(F.max_by("part", F.struct("size", "part")).alias("largest"))
     members = cut(members.join(largest, "group").select("group", "text_id", (F.col("part") == F.col("largest")).alias("tied")))
     tied, others = members.where("tied").drop("tied"), members.where("not tied").drop("tied")
-    near = likely(_dealt(others).unionByName(_faced(others, tied)))
+    near = likely(_dealt(others, TOKEN_BLOCK).unionByName(_faced(others, tied, TOKEN_BLOCK)))
     sets = cut(sets.unionByName(_full_sets(docs, near.join(sets, "text_id", "left_anti"))))
     return cut(links.unionByName(linked(near, sets)).distinct()), sets
 
@@ -380,10 +392,10 @@ def _link_counts(classes: DataFrame, sets: DataFrame) -> DataFrame:
     """
     groups = classes.select(F.col("class_id").alias("group"), "text_id")
     firsts, members = groups.where("text_id = group"), groups.where("text_id != group")
-    measured = _in_blocks(_faced(members, firsts), sets, "shingles").mapInArrow(_measured, "text_id long, similar boolean, close boolean")
+    measured = _in_blocks(_faced(members, firsts, BLOCK), sets, "shingles").mapInArrow(_measured, "text_id long, similar boolean, close boolean")
     members = cut(members.join(measured, "text_id"))
     close, others = (members.where(c).select("group", "text_id") for c in ("close", "not close"))
-    blocks = _dealt(others).unionByName(_faced(others, close))
+    blocks = _dealt(others, BLOCK).unionByName(_faced(others, close, BLOCK))
     compared = _in_blocks(blocks, sets, "shingles").mapInArrow(_counted, "text_id long, n_links long")
     with_first = members.where("similar")
     return (

@@ -169,6 +169,7 @@ def test_texts_with_closer_versions_stay_linked(spark, monkeypatch):
 def test_pairs_in_a_large_family_of_one_template_are_found(spark, monkeypatch):
     monkeypatch.setenv("PYTHONHASHSEED", "0")  # hashes are only compared within this process
     monkeypatch.setattr(jaccard_join, "BLOCK", 10)
+    monkeypatch.setattr(jaccard_join, "TOKEN_BLOCK", 20)
     template, texts = prose(7, 600).split(), []
     for k in range(200):  # 0.79 to each other, but 0.83 within a pair
         both = edited(template, range(5, 20, 5), f"both{k}x")
@@ -181,6 +182,7 @@ def test_pairs_in_a_large_family_of_one_template_are_found(spark, monkeypatch):
 def test_links_count_every_similar_text(spark, monkeypatch):
     monkeypatch.setenv("PYTHONHASHSEED", "0")  # hashes are only compared within this process
     monkeypatch.setattr(jaccard_join, "BLOCK", 7)
+    monkeypatch.setattr(jaccard_join, "TOKEN_BLOCK", 15)
     base = prose(8, 500).split()
     texts = [" ".join(edited(base, range(30 * (k % 12), 30 * (k % 12) + 5 * (k % 9), 5), f"v{k}x")) for k in range(40)]
     sets = [frozenset(jaccard_join.shingles(t).tolist()) for t in texts]  # five are the same
