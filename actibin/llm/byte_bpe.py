@@ -2,29 +2,23 @@
 
 A vocabulary is a file of ranks: a line per token, its bytes in base64 and its rank,
 which is also its id.  Texts are cut into words by a split pattern, and each word's
-bytes are merged in the order of the ranks.  Spark does the merging, in higher-order
-functions: the parts of a word that are tokens are looked up in a literal map of
-ranks, and a fold over them, lowest rank first, joins each one's two halves wherever
-they stand side by side.
+bytes are merged in the order of the ranks.
 
-Each word is merged as seldom as possible.  The ``MOST_WORDS`` commonest words of the
-corpus are merged once and their ids handed to all tasks.  Any other word is merged
-when a task first meets it, in the row that holds it, so no text is shuffled and
-rare words cost the same at any size.
+A task merges a word when it first meets it and remembers its ids, and those of the
+stretches between spaces, so that most of a text is looked up.  No text is shuffled,
+and no task needs to know the words of another.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
-import zlib
 from array import array
-from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..shipping import ship_package
@@ -32,12 +26,10 @@ from .common import read_table
 
 # How the vocabulary's makers cut texts into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_WORDS = 200_000
-MOST_COUNTED = 500_000  # different words that a task counts before it hands them on
-MOST_LEARNT = 300_000  # rare words and parts of texts that a task remembers
+MOST_WORDS = 200_000  # words that a task remembers
+MOST_LEARNT = 300_000  # parts of texts that a task remembers
+LONGEST_LEARNT = 64
 BATCH_TEXTS = 1000
-BUCKETS = 1 << 15
-GAP = 1 << 31  # numbers from here on stand for rare words, not for ids
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -46,55 +38,29 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def halves(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
-    """The two tokens that the merges before a token's own leave of its bytes."""
-    parts = [token[k : k + 1] for k in range(len(token))]
-    while len(parts) > 2:
-        rank, at = min((ranks.get(a + b, GAP), k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-        if rank >= ranks[token]:
-            raise ValueError(f"no merges lead to token {token!r}")
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return parts[0], parts[1]
-
-
-class Speller(dict):
-    """Writes words as :func:`merge_words` takes them: a word's bytes, and all its parts
-    that are tokens, in hexadecimal: ``<20><74><68> 2074 7468``."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__((token, token.hex()) for token in ranks if len(token) > 1)
-        self.longest = max(map(len, ranks))
-
-    def spell(self, word: str) -> str:
-        data = word.encode()
-        size, get = len(data), self.get
-        ends = [range(a + 2, min(size, a + self.longest) + 1) for a in range(size - 1)]
-        parts = {get(data[a:b]) for a, until in enumerate(ends) for b in until} - {None}
-        return " ".join([f"<{data.hex('>')}>".replace(">", "><", size - 1), *parts])
-
-
-def merge_words(words: Column, ranks: dict[bytes, int]) -> Column:
-    """The tokens of each of an array of spelt words, in hexadecimal: ``<20><7468>``."""
-    table: list[dict] = [{} for _ in range(BUCKETS)]  # a Spark map is searched from its start, so many small ones
-    for token, rank in ranks.items():
-        if len(token) > 1:
-            one, other = halves(token, ranks)
-            key = token.hex()
-            table[zlib.crc32(key.encode()) % BUCKETS][key] = {"rank": rank, "apart": f"<{one.hex()}><{other.hex()}>", "joined": f"<{key}>"}
-    literal = F.from_json(F.lit(json.dumps(table)), "array<map<string, struct<rank: int, apart: string, joined: string>>>")
-
-    def merged(word: Column) -> Column:
-        tokens = F.slice(F.split(word, " "), F.lit(2), F.length(word))
-        merges = F.transform(tokens, lambda t: F.element_at(F.get(literal, (F.crc32(t) % BUCKETS).cast("int")), t))
-        return F.aggregate(F.sort_array(merges), F.substring_index(word, " ", 1),
-                           lambda parts, merge: F.replace(parts, merge["apart"], merge["joined"]))
-
-    return F.transform(words, merged)
-
-
-def _ids(parts: str, ranks: dict[bytes, int]) -> bytes:
-    """Token ids, as little-endian 32-bit numbers, of what :func:`merge_words` gives for a word."""
-    return array("I", [ranks[bytes.fromhex(part)] for part in parts[1:-1].split("><")]).tobytes()
+def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of a word: of all neighbouring parts that make a token, those of the
+    lowest rank are joined first, from the left.  Long words take hardly more time a byte."""
+    if word in ranks:
+        return [ranks[word]]
+    size, rank_of = len(word), ranks.get
+    end, before = list(range(1, size + 1)), list(range(-1, size))  # by a part's start: its end (0: joined), the part before
+    pairs = [(rank, at) for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None]
+    heapify(pairs)
+    while pairs:
+        rank, at = heappop(pairs)
+        middle = end[at]
+        if middle in (0, size) or rank_of(word[at : end[middle]]) != rank:
+            continue  # one of the two has been joined to another part since
+        until = end[at] = end[middle]
+        end[middle] = 0
+        if until < size:
+            before[until] = at
+            if (rank := rank_of(word[at : end[until]])) is not None:
+                heappush(pairs, (rank, at))
+        if at and (rank := rank_of(word[before[at] : until])) is not None:
+            heappush(pairs, (rank, before[at]))
+    return [ranks[word[at:until]] for at, until in enumerate(end) if until]
 
 
 def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,62 +70,16 @@ def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, BATCH_TEXTS)
 
 
-class Words:
-    """Finds the words of texts.
+def cut(text: str) -> tuple[str, list[str]]:
+    """The start of a text, and the parts that follow, each without its leading space.
 
     A space between two other signs always begins a word, so texts can be cut there
-    first, and what lies between such spaces is mostly known already.
-    """
-
-    def __init__(self, pattern: str):
-        import regex
-
-        self.of = regex.compile(pattern).findall
-
-    def cut(self, text: str) -> tuple[str, list[str]]:
-        """The start of a text, and the parts that follow, each without its leading space.
-        A text with spaces side by side or with unusual signs is all start."""
-        if "  " in text or " \n" in text or "\n " in text or not text.replace("\n", "").isprintable():
-            return text, []
-        start, *parts = text.split(" ")
-        return start, parts
-
-
-def common_words(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> dict[str, bytes]:
-    """The commonest words of all texts with their ids."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen, parts = Words(pattern), Counter(), Counter()
-
-        def handed_on() -> pa.RecordBatch:
-            for part, n in parts.items():
-                for word in words.of(" " + part):
-                    seen[word] += n
-            batch = pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-            seen.clear()
-            parts.clear()
-            return batch
-
-        for batch in batches:
-            for text in batch.column(0):
-                start, others = words.cut(text.as_py() or "")
-                seen.update(words.of(start))
-                parts.update(others)
-                if len(seen) + len(parts) > MOST_COUNTED:
-                    yield handed_on()
-        yield handed_on()
-
-    def spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = Speller(ranks)
-        for batch in batches:
-            found = [speller.spell(word) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["word", "spelt"])
-
-    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    commonest = counts.orderBy(F.desc("n"), "word").limit(MOST_WORDS).select("word").repartition("word")
-    merged = commonest.mapInArrow(spelt, "word string, spelt string").select(
-        "word", merge_words(F.array("spelt"), ranks)[0].alias("parts")).toArrow()
-    return {word: _ids(parts, ranks) for word, parts in zip(merged["word"].to_pylist(), merged["parts"].to_pylist(), strict=True)}
+    before the split pattern is applied.  A text with spaces side by side or with
+    unusual signs is all start."""
+    if "  " in text or " \n" in text or "\n " in text or not text.replace("\n", "").isprintable():
+        return text, []
+    start, *parts = text.split(" ")
+    return start, parts
 
 
 def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -168,74 +88,44 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
     has no ids; repeated rows are encoded like others."""
     ship_package(docs.sparkSession)
     ranks = read_ranks(rank_file)
-    known = docs.sparkSession.sparkContext.broadcast(common_words(docs, ranks, pattern))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids of known words, and numbers from GAP on for the task's rare words, each of
-        which is spelt out in the row where it first occurs."""
-        words, speller, common = Words(pattern), Speller(ranks), known.value
-        rare: dict[str, bytes] = {}
+        import regex
+
+        words_of = regex.compile(pattern).findall
+        words: dict[str, bytes] = {}
         parts: dict[str, bytes] = {}
-        asked: list[str] = []
 
-        def ids_of(part: str) -> bytes:
+        def ids_of(text: str) -> bytes:
             found = []
-            for word in words.of(part):
-                ids = common.get(word) or rare.get(word)
+            for word in words_of(text):
+                ids = words.get(word)
                 if ids is None:
-                    ids = rare[word] = array("I", [GAP + len(rare)]).tobytes()
-                    asked.append(speller.spell(word))
+                    ids = array("I", merge(word.encode(), ranks)).tobytes()
+                    if len(word) <= LONGEST_LEARNT:
+                        words[word] = ids
                 found.append(ids)
             return b"".join(found)
 
         for batch in small(batches):
-            whole, questions = [], []
+            whole = []
             for text in batch.column(1):
-                asked.clear()
-                if len(rare) + len(parts) > MOST_LEARNT:
-                    rare.clear()
+                if len(words) > MOST_WORDS:
+                    words.clear()
+                if len(parts) > MOST_LEARNT:
                     parts.clear()
-                    asked.append("")  # tells the reader of this row to forget them, too
-                start, others = words.cut(text.as_py() or "")
+                start, others = cut(text.as_py() or "")
                 ids = [ids_of(start), *map(parts.get, others)]
                 if None in ids:
                     for at, part in enumerate(others, 1):
                         if ids[at] is None:
-                            if part not in parts:
-                                parts[part] = ids_of(" " + part)
-                            ids[at] = parts[part]
+                            ids[at] = parts.get(part) or ids_of(" " + part)
+                            if len(part) <= LONGEST_LEARNT:
+                                parts[part] = ids[at]
                 whole.append(b"".join(ids))
-                questions.append(",".join(asked) if asked else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.binary()), pa.array(questions, pa.string())], ["doc_id", "ids", "asked"])
-
-    def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Put the ids of rare words in place.  Rows come in the order in which
-        :func:`look_up` gave them, as nothing between the two moves rows."""
-        import numpy as np
-
-        learnt: list[bytes] = []
-        for batch in small(batches):
-            whole = []
-            for ids, answers in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                if answers is not None:
-                    if answers[:1] != "<":
-                        learnt.clear()
-                    learnt += [_ids(parts, ranks) for parts in answers.split(",") if parts]
-                numbers = np.frombuffer(ids, "<u4")
-                gaps = np.flatnonzero(numbers >= GAP)
-                if len(gaps):
-                    pieces, last = [], 0
-                    for at, number in zip(gaps.tolist(), (numbers[gaps] - GAP).tolist(), strict=True):
-                        pieces += [ids[last : 4 * at], learnt[number]]
-                        last = 4 * at + 4
-                    ids = b"".join([*pieces, ids[last:]])
-                whole.append(ids)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.binary())], ["doc_id", "ids"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look_up, "doc_id long, ids binary, asked string")
-    answers = F.array_join(merge_words(F.split("asked", ","), ranks), ",")
-    return rows.select("doc_id", "ids", F.when(F.col("asked").isNotNull(), answers).alias("answers")).mapInArrow(
-        fill_gaps, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look_up, "doc_id long, ids binary")
 
 
 def decode(tokens: DataFrame, rank_file: str) -> DataFrame:

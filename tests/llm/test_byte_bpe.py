@@ -43,3 +43,9 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer, mo
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.encode(docs, byte_bpe.default_ranks()).count() == 0
+
+
+def test_words_are_not_counted_before_texts_are_encoded(spark):
+    spark.sparkContext.setJobGroup("encoding", "")
+    byte_bpe.encode(spark.createDataFrame([(1, "one two")], "doc_id long, text string"), byte_bpe.default_ranks())
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("encoding")
