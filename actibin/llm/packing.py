@@ -13,7 +13,9 @@ at most about one sequence part empty, whatever the size of the corpus.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import zlib
 from array import array
 from bisect import bisect_right
@@ -49,6 +51,9 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Words of the letters a to z come out of any clean-up as they are, so theirs is left out.
+        plain = {**json.loads(tokenizer_json), "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}
+        self.plain = Tokenizer.from_str(json.dumps(plain))
         self.closes = bytearray(self.tokenizer.get_vocab_size())
         for token, number in self.tokenizer.get_vocab().items():
             self.closes[number] = token.endswith("</w>")
@@ -56,17 +61,18 @@ class WordIds(dict):
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], tokenizer) -> None:
         """Encode words made of letters in one call."""
-        ids = self._ids(" ".join(words))
+        ids = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
         ends = [at for at, number in enumerate(ids, 1) if self.closes[number]]
         if len(ends) == len(words):  # else a letter came apart, and words are encoded one by one
             for word, start, end in zip(words, [0, *ends], ends, strict=False):
                 self[word] = array("I", ids[start:end]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].lower().isalpha():  # a sign after letters stands apart
-            ids = self[word[:-1]] + self[word[-1]]
+        stem = word.rstrip(string.punctuation)
+        if stem != word and stem.lower().isalpha():  # signs after letters stand apart
+            ids = self[stem] + self[word[len(stem) :]]
         else:
             ids = array("I", self._ids(word)).tobytes()
         if len(word) < 64:
@@ -84,8 +90,12 @@ class WordIds(dict):
         ids = list(map(self.get, words))
         unknown = [at for at, known in enumerate(ids) if known is None]
         if unknown:
-            stems = {words[at].rstrip(".,") for at in unknown}
-            self._learn([w for w in stems if w.isalpha() and w not in self])
+            stems = {words[at].rstrip(string.punctuation) for at in unknown}
+            stems = [w for w in stems if w not in self and w.isalpha()]
+            plain = [w for w in stems if w.isascii() and w.islower()]
+            self._learn(plain, self.plain)
+            if len(plain) < len(stems):
+                self._learn([w for w in stems if w not in self], self.tokenizer)
             for at in unknown:
                 ids[at] = self[words[at]]
         return b"".join(ids) + array("I", [END_ID]).tobytes()

@@ -30,3 +30,13 @@ def test_ids_equal_those_of_the_tokenizer_whatever_was_seen_before(tokenizer_jso
         assert list(array("I", ids)) == [*seen.tokenizer.encode(text, add_special_tokens=False).ids, 0], text
     fresh = WordIds(tokenizer_json)
     assert [fresh.document(t) for t in reversed(texts)] == [seen.document(t) for t in reversed(texts)]
+
+
+def test_words_before_signs_are_encoded_together(tokenizer_json, monkeypatch):
+    seen, alone = WordIds(tokenizer_json), []
+    encode_one = WordIds._ids
+    monkeypatch.setattr(WordIds, "_ids", lambda self, text: alone.append(text) or encode_one(self, text))
+    text = " ".join(f"{a}{b}{sign}" for a in "abcdeé" for b in "xyz" for sign in ("***", "!"))  # made up
+    ids = seen.document(text)
+    assert sorted(alone) == ["!", "***"]
+    assert list(array("I", ids)) == [*seen.tokenizer.encode(text, add_special_tokens=False).ids, 0]
