@@ -97,7 +97,7 @@ def train(rows: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray, float]:
     idf = np.ones(1 << BITS)
     if len(languages) < 2:
         return languages, np.zeros(((1 << BITS) + 1, len(languages))), idf, 1.0
-    counts = document_counts(rows, F.lit(0), ORDERS, BITS).toPandas()
+    counts = document_counts(rows, F.lit(0), ORDERS, BITS).toArrow().to_pandas()
     idf[counts["bucket"]] = np.log((1 + sum(size.values())) / (1 + counts["none"])) + 1
 
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,7 +81,7 @@ def train(rows: DataFrame) -> tuple[np.ndarray, float]:
     none, some = size.get(0, 0), size.get(1, 0)
     if not none or not some:
         return np.zeros(1 << BITS, "f4"), float(np.log((some + 1) / (none + 1)))
-    ratio = log_count_ratios(document_counts(rows, F.col("label"), ORDERS, BITS).toPandas(), none, some)
+    ratio = log_count_ratios(document_counts(rows, F.col("label"), ORDERS, BITS).toArrow().to_pandas(), none, some)
     share = F.when(F.col("label") == 1, SAMPLE_PER_LABEL / some).otherwise(SAMPLE_PER_LABEL / none)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
